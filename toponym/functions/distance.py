@@ -51,18 +51,45 @@ def tier_label(edits: Column, length: Column, tiers: Sequence[int] = DEFAULT_TIE
     return expr.otherwise(F.lit(None).cast("int"))
 
 
-def char_mask(name: Column) -> Column:
-    """64-bit set of the code points of ``name``, each hashed to one bit.
+def _bit_of(ch: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(ch), F.lit(64)).cast("int"))
 
-    A bit set in one name's mask but not the other's stands for at least one
-    character that must be edited, so popcounts of mask differences are lower
-    bounds of the edit distance.  Computed once per key, never per pair.
+
+def char_masks(name: Column) -> Column:
+    """Two 64-bit sets of the code points of ``name``, each hashed to one bit.
+
+    ``once`` marks the characters that occur, ``twice`` those that occur at
+    least twice.  Hashing merges characters into buckets, which can only
+    lower the bounds below, so they stay valid.  Returns a struct
+    ``(once, twice)``; computed once per key row, never per pair.
     """
     chars = F.regexp_extract_all(name, F.lit("(?s)."), 0)
-    bits = F.transform(
-        chars,
-        lambda ch: F.call_function(
-            "shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(ch), F.lit(64)).cast("int")
-        ),
+    init = F.struct(F.lit(0).cast("long").alias("once"), F.lit(0).cast("long").alias("twice"))
+
+    def step(acc: Column, ch: Column) -> Column:
+        bit = _bit_of(ch)
+        return F.struct(
+            acc["once"].bitwiseOR(bit).alias("once"),
+            acc["twice"].bitwiseOR(acc["once"].bitwiseAND(bit)).alias("twice"),
+        )
+
+    return F.aggregate(chars, init, step)
+
+
+def _missing(own: Column, other: Column) -> Column:
+    """Characters of ``own`` that ``other`` lacks, as a lower bound of its excess count."""
+    return F.bit_count(own["once"].bitwiseAND(F.bitwise_not(other["once"]))) + F.bit_count(
+        own["twice"].bitwiseAND(F.bitwise_not(other["twice"]))
     )
-    return F.aggregate(bits, F.lit(0).cast("long"), lambda acc, x: acc.bitwiseOR(x))
+
+
+def edit_lower_bound(len_a: Column, mask_a: Column, len_b: Column, mask_b: Column) -> Column:
+    """A lower bound of the edit distance from lengths and :func:`char_masks`.
+
+    Every edit lowers the excess of ``a`` over ``b`` (characters of ``a``
+    in surplus, counted with multiplicity) by at most one, and likewise for
+    ``b``; the two excesses differ by ``len_a - len_b``.  The bound is the
+    larger excess implied by the masks.
+    """
+    ea, eb = _missing(mask_a, mask_b), _missing(mask_b, mask_a)
+    return F.greatest(ea, eb + (len_a - len_b), eb, ea + (len_b - len_a))

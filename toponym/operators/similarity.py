@@ -5,6 +5,8 @@ The cost of fuzzy matching is the sum over blocks (countries) of
 share of all keys.  A plain equi-join on the block would hand each country to
 one task, so the join spreads every block over a grid of cells instead:
 
+* blocks are refined by the right key's length, which the edit budget
+  bounds (``|len(a) - len(b)| <= d``);
 * per block, the left keys are split into ``pl = ceil(nl / chunk)`` hash
   buckets and the right keys into ``pr = ceil(nr / chunk)`` buckets;
 * a left key goes to cells ``(block, i, 0..pr-1)`` and a right key to cells
@@ -15,10 +17,12 @@ one task, so the join spreads every block over a grid of cells instead:
   coalesce this small-in-bytes, CPU-heavy join into a few tasks), and the
   join reuses that partitioning without another shuffle.
 
-Inside a cell, cheap necessary conditions run before the distance: the
-length difference and the popcounts of 64-bit character-set masks are lower
-bounds of the edit distance (computed once per key, before the exchange, so
-Catalyst cannot inline them into the join).  The distance itself uses Spark's
+Inside a cell, a cheap necessary condition runs before the distance: the
+popcounts of 64-bit character-set masks give a lower bound of the edit
+distance.  Masks are computed per key row after the grid
+exchange, so the work spreads over all partitions and is never repeated per
+pair.  Inputs are read twice (grid shape and grid sides), so callers should
+pass materialised key tables.  The distance itself uses Spark's
 banded Levenshtein with the key's edit budget as the bound.
 """
 
@@ -29,7 +33,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from toponym.functions.distance import DEFAULT_TIERS, char_mask, edit_budget, edit_distance, tier_label
+from toponym.functions.distance import (
+    DEFAULT_TIERS,
+    char_masks,
+    edit_budget,
+    edit_distance,
+    edit_lower_bound,
+    tier_label,
+)
 from toponym.session import shuffle_partitions
 
 # Keys per grid bucket; a cell compares at most CHUNK * CHUNK pairs.
@@ -49,6 +60,11 @@ def similar_pairs(
     ``left`` has columns ``blk, a`` and ``right`` has ``blk, b``; both are
     expected to be distinct.  Rows with a null block or name take no part.
     Returns ``blk, a, b, len_a, edits``.
+
+    The candidate's length is part of the blocking key: a left key with
+    budget ``k`` is expanded over the lengths ``len(a) - k .. len(a) + k``
+    that occur in its block on the right, so pairs that fail the length
+    condition are never formed, and very long junk values form none.
     """
     n = partitions or shuffle_partitions(left.sparkSession)
     lhs = (
@@ -56,45 +72,55 @@ def similar_pairs(
         .withColumn("len_a", F.length("a"))
         .withColumn("k", budget(F.col("len_a")))
         .where(F.col("k") >= F.lit(max(min_edits, 0)))
-        .withColumn("mask_a", char_mask(F.col("a")))
     )
     rhs = (
         right.where(F.col("blk").isNotNull() & F.col("b").isNotNull())
         .withColumn("len_b", F.length("b"))
-        .withColumn("mask_b", char_mask(F.col("b")))
     )
-    # One row per block present on both sides: the grid shape of that block.
-    # Blocks missing on either side have no pairs and drop out here.
+    # Right-side lengths per block: one row per (block, length) that occurs.
+    lengths = rhs.groupBy("blk", F.col("len_b").alias("len")).agg(F.count(F.lit(1)).alias("nr"))
+    span = lengths.groupBy("blk").agg(F.min("len").alias("lo"), F.max("len").alias("hi"))
+    lhs = (
+        lhs.join(span, "blk")
+        .withColumn("from", F.greatest(F.col("len_a") - F.col("k"), F.col("lo")))
+        .withColumn("to", F.least(F.col("len_a") + F.col("k"), F.col("hi")))
+        .where(F.col("from") <= F.col("to"))
+        .withColumn("len", F.explode(F.sequence(F.col("from"), F.col("to"))))
+        .select("blk", "len", "a", "len_a", "k")
+    )
+    # One row per (block, length) present on both sides: the grid shape of
+    # that sub-block.  Sub-blocks missing on either side have no pairs.
     shape = (
-        lhs.groupBy("blk").agg(F.count(F.lit(1)).alias("nl"))
-        .join(rhs.groupBy("blk").agg(F.count(F.lit(1)).alias("nr")), "blk")
+        lhs.groupBy("blk", "len").agg(F.count(F.lit(1)).alias("nl"))
+        .join(lengths, ["blk", "len"])
         .select(
             "blk",
+            "len",
             F.ceil(F.col("nl") / chunk).cast("int").alias("pl"),
             F.ceil(F.col("nr") / chunk).cast("int").alias("pr"),
         )
     )
+    cell = ["blk", "len", "i", "j"]
     lhs = (
-        lhs.join(shape, "blk")
+        lhs.join(shape, ["blk", "len"])
         .withColumn("i", F.pmod(F.xxhash64("a"), F.col("pl")).cast("int"))
         .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("pr") - 1)))
-        .select("blk", "i", "j", "a", "len_a", "k", "mask_a")
-        .repartition(n, "blk", "i", "j")
+        .select(*cell, "a", "len_a", "k")
+        .repartition(n, *cell)
+        .withColumn("mask_a", char_masks(F.col("a")))
     )
     rhs = (
-        rhs.join(shape, "blk")
+        rhs.withColumnRenamed("len_b", "len")
+        .join(shape, ["blk", "len"])
         .withColumn("j", F.pmod(F.xxhash64("b"), F.col("pr")).cast("int"))
         .withColumn("i", F.explode(F.sequence(F.lit(0), F.col("pl") - 1)))
-        .select("blk", "i", "j", "b", "len_b", "mask_b")
-        .repartition(n, "blk", "i", "j")
+        .select(*cell, "b")
+        .repartition(n, *cell)
+        .withColumn("mask_b", char_masks(F.col("b")))
     )
     k = F.col("k")
-    maybe = (
-        (F.abs(F.col("len_a") - F.col("len_b")) <= k)
-        & (F.bit_count(F.col("mask_a").bitwiseAND(F.bitwise_not(F.col("mask_b")))) <= k)
-        & (F.bit_count(F.col("mask_b").bitwiseAND(F.bitwise_not(F.col("mask_a")))) <= k)
-    )
-    pairs = lhs.join(rhs, ["blk", "i", "j"]).where(maybe)
+    bound = edit_lower_bound(F.col("len_a"), F.col("mask_a"), F.col("len"), F.col("mask_b"))
+    pairs = lhs.join(rhs, cell).where(bound <= k)
     pairs = pairs.withColumn("edits", edit_distance(F.col("a"), F.col("b"), k))
     return pairs.where(F.col("edits") >= F.lit(min_edits)).select("blk", "a", "b", "len_a", "edits")
 

@@ -14,16 +14,29 @@ from toponym.functions import normalize as N
 from toponym.functions.distance import DEFAULT_TIERS, edit_distance as _levenshtein
 from toponym.functions.distance import relative_distance as _relative
 from toponym.operators import cascade, clean, exact, quality, report, similarity
+from toponym.plans import pipeline
 from toponym.sources import tables
 
 
 # ---------------------------------------------------------------- building blocks
+def _records(spark: SparkSession, d: str) -> DataFrame:
+    return tables.place_records(spark, d, "country_code", "city")
+
+
+def _gazetteer(spark: SparkSession, d: str) -> DataFrame:
+    return tables.gazetteer(spark, d, "cc_fips", "full_name_nd")
+
+
+def _prepared(spark: SparkSession, d: str) -> pipeline.Prepared:
+    return pipeline.prepare(_records(spark, d), _gazetteer(spark, d))
+
+
 def _clean_input(spark: SparkSession, d: str) -> DataFrame:
-    return clean.clean_input(tables.place_records(spark, d, "country_code", "city"))
+    return pipeline.materialise(clean.clean_input(_records(spark, d)))
 
 
 def _clean_gazetteer(spark: SparkSession, d: str) -> DataFrame:
-    return clean.clean_gazetteer(tables.gazetteer(spark, d, "cc_fips", "full_name_nd"))
+    return clean.clean_gazetteer(_gazetteer(spark, d))
 
 
 def _input_keys(spark: SparkSession, d: str) -> DataFrame:
@@ -31,25 +44,25 @@ def _input_keys(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _gazetteer_keys(spark: SparkSession, d: str) -> DataFrame:
-    return clean.gazetteer_keys(_clean_gazetteer(spark, d))
+    return pipeline.prepare_gazetteer(_gazetteer(spark, d))
 
 
 def _residue(spark: SparkSession, d: str) -> DataFrame:
-    return exact.unmatched_keys(_input_keys(spark, d), _gazetteer_keys(spark, d))
+    return _prepared(spark, d).residue()
 
 
 def _tiered(spark: SparkSession, d: str) -> DataFrame:
-    return cascade.tiered_match(_input_keys(spark, d), _gazetteer_keys(spark, d))
+    return pipeline.match(_prepared(spark, d))
 
 
 def _candidate_pairs(spark: SparkSession, d: str) -> DataFrame:
-    return similarity.candidate_pairs(_residue(spark, d), _gazetteer_keys(spark, d))
+    p = _prepared(spark, d)
+    return similarity.candidate_pairs(p.residue(), p.gaz_keys)
 
 
 def _report(spark: SparkSession, d: str) -> DataFrame:
-    cleaned = _clean_input(spark, d)
-    keys = clean.input_keys(cleaned)
-    return report.match_report(cleaned, cascade.tiered_match(keys, _gazetteer_keys(spark, d)))
+    p = _prepared(spark, d)
+    return report.match_report(p.cleaned, pipeline.match(p))
 
 
 def pair_records(records: DataFrame) -> DataFrame:
@@ -138,7 +151,8 @@ def duplicate_keys(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- matching
 def exact_match(spark: SparkSession, d: str) -> DataFrame:
     """Every input key left-joined to its equal gazetteer key, tier 0."""
-    return exact.exact_match(_input_keys(spark, d), _gazetteer_keys(spark, d))
+    p = _prepared(spark, d)
+    return exact.exact_match(p.keys, p.gaz_keys)
 
 
 def matched_only(spark: SparkSession, d: str) -> DataFrame:
@@ -153,17 +167,20 @@ def unmatched_keys(spark: SparkSession, d: str) -> DataFrame:
 
 def fuzzy_match(spark: SparkSession, d: str) -> DataFrame:
     """One fuzzy tier (25 percent) over the residue, every residue key kept."""
-    return similarity.fuzzy_match(_residue(spark, d), _gazetteer_keys(spark, d), 25)
+    p = _prepared(spark, d)
+    return similarity.fuzzy_match(p.residue(), p.gaz_keys, 25)
 
 
 def fuzzy_match_absolute(spark: SparkSession, d: str) -> DataFrame:
     """Every input key matched to a gazetteer name at most one edit away."""
-    return similarity.fuzzy_match_absolute(_input_keys(spark, d), _gazetteer_keys(spark, d), 1)
+    p = _prepared(spark, d)
+    return similarity.fuzzy_match_absolute(p.keys, p.gaz_keys, 1)
 
 
 def best_candidate(spark: SparkSession, d: str) -> DataFrame:
     """The closest gazetteer name within the largest tier for each residue key."""
-    return similarity.best_candidate(_residue(spark, d), _gazetteer_keys(spark, d), max(DEFAULT_TIERS))
+    p = _prepared(spark, d)
+    return similarity.best_candidate(p.residue(), p.gaz_keys, max(DEFAULT_TIERS))
 
 
 def candidate_pairs(spark: SparkSession, d: str) -> DataFrame:
@@ -183,10 +200,9 @@ def ambiguous_matches(spark: SparkSession, d: str) -> DataFrame:
 
 def match_details(spark: SparkSession, d: str) -> DataFrame:
     """Measured distance and next-best margin behind every fuzzy match."""
-    keys, gaz = _input_keys(spark, d), _gazetteer_keys(spark, d)
-    residue = exact.unmatched_keys(keys, gaz)
-    pairs = similarity.candidate_pairs(residue, gaz)
-    return similarity.match_details(cascade.tiered_match(keys, gaz), pairs)
+    p = _prepared(spark, d)
+    pairs = similarity.candidate_pairs(p.residue(), p.gaz_keys)
+    return similarity.match_details(pipeline.match(p), pairs)
 
 
 def tiered_match(spark: SparkSession, d: str) -> DataFrame:
@@ -196,12 +212,14 @@ def tiered_match(spark: SparkSession, d: str) -> DataFrame:
 
 def tiered_match_loop(spark: SparkSession, d: str) -> DataFrame:
     """The cascade round by round with a uniqueness gate per round."""
-    return cascade.tiered_match_loop(_input_keys(spark, d), _gazetteer_keys(spark, d))
+    p = _prepared(spark, d)
+    return cascade.tiered_match_loop(p.keys, p.gaz_keys)
 
 
 def tiered_match_name_dedup(spark: SparkSession, d: str) -> DataFrame:
     """The cascade keeping one fuzzy row per name across countries in each round."""
-    return cascade.tiered_match_name_dedup(_input_keys(spark, d), _gazetteer_keys(spark, d))
+    p = _prepared(spark, d)
+    return cascade.tiered_match_name_dedup(p.keys, p.gaz_keys)
 
 
 def assert_unique(spark: SparkSession, d: str) -> DataFrame:
@@ -212,9 +230,8 @@ def assert_unique(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- report
 def attach_matches(spark: SparkSession, d: str) -> DataFrame:
     """Every cleaned input row with its key's match."""
-    cleaned = _clean_input(spark, d)
-    tiered = cascade.tiered_match(clean.input_keys(cleaned), _gazetteer_keys(spark, d))
-    return report.attach_matches(cleaned, tiered)
+    p = _prepared(spark, d)
+    return report.attach_matches(p.cleaned, pipeline.match(p))
 
 
 def match_report(spark: SparkSession, d: str) -> DataFrame:
@@ -229,8 +246,8 @@ def sorted_report(spark: SparkSession, d: str) -> DataFrame:
 
 def tier_funnel(spark: SparkSession, d: str) -> DataFrame:
     """Keys matched per tier and keys left after it."""
-    keys = _input_keys(spark, d)
-    return quality.tier_funnel(cascade.tiered_match(keys, _gazetteer_keys(spark, d)), keys)
+    p = _prepared(spark, d)
+    return quality.tier_funnel(pipeline.match(p), p.keys)
 
 
 def stage_sample(spark: SparkSession, d: str) -> DataFrame:
