@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from toponym.functions import normalize as N
 from toponym.functions.distance import DEFAULT_TIERS, edit_distance as _levenshtein
 from toponym.functions.distance import relative_distance as _relative
-from toponym.operators import cascade, clean, exact, quality, report, similarity
-from toponym.plans import pipeline
+from toponym.operators import approx, cascade, clean, exact, profile, quality, report, review, similarity
+from toponym.plans import pipeline, records
+from toponym.session import new_work_path
 from toponym.sources import tables
 
 
@@ -65,17 +66,8 @@ def _report(spark: SparkSession, d: str) -> DataFrame:
     return report.match_report(p.cleaned, pipeline.match(p))
 
 
-def pair_records(records: DataFrame) -> DataFrame:
-    """Distinct record ids per raw (country_code, city) pair, nulls as values.
-
-    Copies of a record share its id and values, so the pair counts add up to
-    the distinct record count of any set of pairs.
-    """
-    return records.groupBy("country_code", "city").agg(F.countDistinct("record_id").alias("records"))
-
-
 def _pair_records(spark: SparkSession, d: str) -> DataFrame:
-    return pair_records(tables.place_records(spark, d, "record_id", "country_code", "city"))
+    return profile.pair_records(tables.place_records(spark, d, "record_id", "country_code", "city"))
 
 
 # ---------------------------------------------------------------- normaliser steps
@@ -272,3 +264,130 @@ def relative_distance(spark: SparkSession, d: str) -> DataFrame:
     reviews = tables.match_reviews(spark, d, "review_id", "input_city", "candidate_name")
     a, b = N.normalize_name(F.col("input_city")), N.normalize_name(F.col("candidate_name"))
     return reviews.select("review_id", _relative(a, b).alias("score"))
+
+
+# ---------------------------------------------------------------- profiles
+def _full_records(spark: SparkSession, d: str) -> DataFrame:
+    return tables.place_records(spark, d, "record_id", "country_code", "city")
+
+
+def country_match_rates(spark: SparkSession, d: str) -> DataFrame:
+    """Per typed country code: records, keys and the share matched exactly or fuzzily."""
+    p = _prepared(spark, d)
+    return profile.country_match_rates(_full_records(spark, d), p.keys, pipeline.match(p))
+
+
+def spelling_variants(spark: SparkSession, d: str) -> DataFrame:
+    """Per matched key: distinct raw spellings and records that reached it."""
+    p = _prepared(spark, d)
+    return profile.spelling_variants(p.cleaned, pipeline.match(p), _pair_records(spark, d))
+
+
+def blank_names_report(spark: SparkSession, d: str) -> DataFrame:
+    """Typed city values that carry no name once normalised, with their records."""
+    return profile.blank_names_report(_full_records(spark, d))
+
+
+def unknown_country_codes(spark: SparkSession, d: str) -> DataFrame:
+    """Typed codes that match no gazetteer code, and the country they probably mean."""
+    return profile.unknown_country_codes(
+        _full_records(spark, d), tables.gazetteer(spark, d, "cc_fips"), tables.country_codes(spark, d)
+    )
+
+
+def block_pair_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Per country: the size of the fuzzy matching work."""
+    p = _prepared(spark, d)
+    return profile.block_pair_counts(p.residue(), p.gaz_keys)
+
+
+def cross_country_matches(spark: SparkSession, d: str) -> DataFrame:
+    """Unmatched keys whose name exists exactly under another country."""
+    p = _prepared(spark, d)
+    return profile.cross_country_matches(p.keys, pipeline.match(p), p.gaz_keys)
+
+
+def gazetteer_near_duplicates(spark: SparkSession, d: str) -> DataFrame:
+    """Pairs of gazetteer names of one country one edit apart."""
+    return profile.gazetteer_near_duplicates(_gazetteer_keys(spark, d))
+
+
+def gazetteer_name_collisions(spark: SparkSession, d: str) -> DataFrame:
+    """Gazetteer keys reached from several spellings or places."""
+    return profile.gazetteer_name_collisions(tables.gazetteer(spark, d, "cc_fips", "full_name_nd", "feature_id"))
+
+
+def gazetteer_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Per gazetteer country: keys, keys used by matches, and records matched into it."""
+    p = _prepared(spark, d)
+    tiered = pipeline.match(p)
+    rep = report.match_report(p.cleaned, tiered)
+    return profile.gazetteer_coverage(p.gaz_keys, tiered, rep, _pair_records(spark, d))
+
+
+def unmatched_top_names(spark: SparkSession, d: str) -> DataFrame:
+    """The ten most frequent unmatched names per typed country."""
+    p = _prepared(spark, d)
+    attached = report.attach_matches(p.cleaned, pipeline.match(p))
+    return profile.unmatched_top_names(attached, _pair_records(spark, d), 10)
+
+
+# ---------------------------------------------------------------- sketches
+def approx_key_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Estimated distinct normalised names per typed country code."""
+    return approx.approx_key_counts(_records(spark, d))
+
+
+def approx_length_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate name-length percentiles per country over the input keys."""
+    return approx.approx_length_quantiles(_input_keys(spark, d))
+
+
+def approx_unmatched_heavy_hitters(spark: SparkSession, d: str) -> DataFrame:
+    """Unmatched names carried by at least one in a thousand records."""
+    p = _prepared(spark, d)
+    attached = report.attach_matches(p.cleaned, pipeline.match(p))
+    total = tables.place_records(spark, d, "record_id").select(F.countDistinct("record_id")).scalar()
+    return approx.unmatched_heavy_hitters(attached, _pair_records(spark, d), total)
+
+
+# ---------------------------------------------------------------- review
+def review_sample(spark: SparkSession, d: str) -> DataFrame:
+    """Up to twenty fuzzy matches per tier for human review."""
+    return review.review_sample(_tiered(spark, d), 20)
+
+
+def fit_tier_cutoff(spark: SparkSession, d: str) -> DataFrame:
+    """Precision, recall and F1 of each tier as an acceptance rule, best tier chosen."""
+    return review.fit_tier_cutoff(tables.match_reviews(spark, d, "review_id", "input_city", "candidate_name", "accepted"))
+
+
+def learn_match_acceptance(spark: SparkSession, d: str) -> DataFrame:
+    """Acceptance probabilities for held-out reviewed pairs (review ids divisible by 5)."""
+    reviews = tables.match_reviews(spark, d, "review_id", "input_city", "candidate_name", "accepted").where(
+        F.col("accepted").isNotNull()
+    )
+    held_out = (F.col("review_id") % 5) == 0
+    return review.learn_match_acceptance(reviews.where(~held_out), reviews.where(held_out))
+
+
+# ---------------------------------------------------------------- record-level jobs
+def reconcile_records(spark: SparkSession, d: str) -> DataFrame:
+    """Every delivered record with its gazetteer match, by record id."""
+    recs = tables.place_records(spark, d, "record_id", "country_code", "city", "received_at")
+    return records.reconcile_records(recs, _prepared(spark, d))
+
+
+def quarantine_records(spark: SparkSession, d: str) -> DataFrame:
+    """Each record's first quarantine reason; valid and quarantined records land in two tables."""
+    checked = records.quarantine_reasons(tables.place_records(spark, d), tables.country_codes(spark, d, "fips_code"))
+    base = new_work_path(spark, "quarantine")
+    records.write_quarantine(checked, f"{base}/valid", f"{base}/quarantined")
+    valid = spark.read.parquet(f"{base}/valid").select("record_id", F.lit(None).cast("string").alias("reason"))
+    held = spark.read.parquet(f"{base}/quarantined").select("record_id", "reason")
+    return valid.unionByName(held)
+
+
+def reconcile_code_mapped(spark: SparkSession, d: str) -> DataFrame:
+    """The report with typed country codes mapped onto the gazetteer's list first."""
+    return records.reconcile_code_mapped(_records(spark, d), _gazetteer_keys(spark, d), tables.country_codes(spark, d))
