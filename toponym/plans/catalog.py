@@ -14,9 +14,9 @@ from toponym.functions import normalize as N
 from toponym.functions.distance import DEFAULT_TIERS, edit_distance as _levenshtein
 from toponym.functions.distance import relative_distance as _relative
 from toponym.operators import approx, cascade, clean, exact, profile, quality, report, review, similarity
-from toponym.plans import pipeline, records
+from toponym.plans import job, pipeline, records
 from toponym.session import new_work_path
-from toponym.sources import tables
+from toponym.sources import delimited, tables
 
 
 # ---------------------------------------------------------------- building blocks
@@ -391,3 +391,32 @@ def quarantine_records(spark: SparkSession, d: str) -> DataFrame:
 def reconcile_code_mapped(spark: SparkSession, d: str) -> DataFrame:
     """The report with typed country codes mapped onto the gazetteer's list first."""
     return records.reconcile_code_mapped(_records(spark, d), _gazetteer_keys(spark, d), tables.country_codes(spark, d))
+
+
+# ---------------------------------------------------------------- report files and debug runs
+def write_report_csv(spark: SparkSession, d: str) -> DataFrame:
+    """The report written as one ordered pipe-delimited file, read back."""
+    path = new_work_path(spark, "report-csv")
+    delimited.write_report_csv(_report(spark, d), path)
+    return delimited.read_report(spark, path)
+
+
+def write_report_partitioned(spark: SparkSession, d: str) -> DataFrame:
+    """The report written as one folder per tier (unmatched included), read back."""
+    path = new_work_path(spark, "report-by-tier")
+    delimited.write_report_partitioned(_report(spark, d), path)
+    back = delimited.read_delimited(spark, path, delimited.REPORT_DIALECT)
+    return back.select(*report.REPORT_COLUMNS[:-1], F.col("distance_percent").cast("int").alias("distance_percent"))
+
+
+def reconcile_traced(spark: SparkSession, d: str) -> DataFrame:
+    """Row counts at the twenty trace points of a debug run (the report is produced too)."""
+    rows, trace = job.reconcile_traced(_records(spark, d), _gazetteer(spark, d))
+    rows.write.format("noop").mode("overwrite").save()
+    return trace
+
+
+def tier_snapshots(spark: SparkSession, d: str) -> DataFrame:
+    """Per fuzzy tier, every input key as matched-so-far or missing, written per tier and status."""
+    p = _prepared(spark, d)
+    return job.tier_snapshots(p, pipeline.materialise(pipeline.match(p)), new_work_path(spark, "tier-snapshots"))
