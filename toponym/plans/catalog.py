@@ -14,7 +14,7 @@ from toponym.functions import normalize as N
 from toponym.functions.distance import DEFAULT_TIERS, edit_distance as _levenshtein
 from toponym.functions.distance import relative_distance as _relative
 from toponym.operators import approx, cascade, clean, exact, profile, quality, report, review, similarity
-from toponym.plans import job, pipeline, records
+from toponym.plans import incremental, job, pipeline, records
 from toponym.session import new_work_path
 from toponym.sources import delimited, tables
 
@@ -420,3 +420,11 @@ def tier_snapshots(spark: SparkSession, d: str) -> DataFrame:
     """Per fuzzy tier, every input key as matched-so-far or missing, written per tier and status."""
     p = _prepared(spark, d)
     return job.tier_snapshots(p, pipeline.materialise(pipeline.match(p)), new_work_path(spark, "tier-snapshots"))
+
+
+def reconcile_incremental(spark: SparkSession, d: str) -> DataFrame:
+    """The persistent key table after merging every UTC day of records in order."""
+    recs = tables.place_records(spark, d, "record_id", "country_code", "city", "received_at")
+    return incremental.reconcile_incremental(
+        spark, recs, _gazetteer_keys(spark, d), new_work_path(spark, "key-table")
+    )
