@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from toponym.functions import normalize as N
 from toponym.functions.distance import DEFAULT_TIERS, edit_distance as _levenshtein
 from toponym.functions.distance import relative_distance as _relative
-from toponym.operators import approx, cascade, clean, exact, profile, quality, report, review, similarity
+from toponym.operators import approx, cascade, clean, clusters, exact, minhash, profile, quality, report, review, similarity
 from toponym.plans import incremental, job, pipeline, records
 from toponym.session import new_work_path
 from toponym.sources import delimited, tables
@@ -428,3 +428,15 @@ def reconcile_incremental(spark: SparkSession, d: str) -> DataFrame:
     return incremental.reconcile_incremental(
         spark, recs, _gazetteer_keys(spark, d), new_work_path(spark, "key-table")
     )
+
+
+# ---------------------------------------------------------------- clusters and approximate matching
+def spelling_clusters(spark: SparkSession, d: str) -> DataFrame:
+    """Typed names of a country grouped into components linked by single edits."""
+    return clusters.spelling_clusters(_input_keys(spark, d))
+
+
+def minhash_candidate_match(spark: SparkSession, d: str) -> DataFrame:
+    """Exact matches plus fuzzy matches found through MinHash bands instead of all pairs."""
+    p = _prepared(spark, d)
+    return minhash.minhash_candidate_match(p.keys, p.gaz_keys)
