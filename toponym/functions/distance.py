@@ -76,20 +76,31 @@ def char_masks(name: Column) -> Column:
     return F.aggregate(chars, init, step)
 
 
-def _missing(own: Column, other: Column) -> Column:
-    """Characters of ``own`` that ``other`` lacks, as a lower bound of its excess count."""
-    return F.bit_count(own["once"].bitwiseAND(F.bitwise_not(other["once"]))) + F.bit_count(
-        own["twice"].bitwiseAND(F.bitwise_not(other["twice"]))
+def _missing(once: Column, twice: Column, other_once: Column, other_twice: Column) -> Column:
+    """Characters of one name that the other lacks: a lower bound of its excess count."""
+    return F.bit_count(once.bitwiseAND(F.bitwise_not(other_once))) + F.bit_count(
+        twice.bitwiseAND(F.bitwise_not(other_twice))
     )
 
 
-def edit_lower_bound(len_a: Column, mask_a: Column, len_b: Column, mask_b: Column) -> Column:
-    """A lower bound of the edit distance from lengths and :func:`char_masks`.
-
-    Every edit lowers the excess of ``a`` over ``b`` (characters of ``a``
-    in surplus, counted with multiplicity) by at most one, and likewise for
-    ``b``; the two excesses differ by ``len_a - len_b``.  The bound is the
-    larger excess implied by the masks.
+def within_lower_bound(
+    len_a: Column,
+    once_a: Column,
+    twice_a: Column,
+    len_b: Column,
+    once_b: Column,
+    twice_b: Column,
+    budget: Column,
+) -> Column:
+    """True unless the lengths and :func:`char_masks` prove the edit distance exceeds ``budget``.
+
+    Every edit lowers the excess of ``a`` over ``b`` (characters of ``a`` in
+    surplus, counted with multiplicity) by at most one, and likewise for
+    ``b``; the two excesses differ by ``len_a - len_b``.  So the distance is
+    at least each mask-implied excess plus any length surplus on the other
+    side.  Written as a conjunction of integer comparisons, the cheapest
+    first, so most pairs are rejected after one popcount.
     """
-    ea, eb = _missing(mask_a, mask_b), _missing(mask_b, mask_a)
-    return F.greatest(ea, eb + (len_a - len_b), eb, ea + (len_b - len_a))
+    ea = _missing(once_a, twice_a, once_b, twice_b)
+    eb = _missing(once_b, twice_b, once_a, twice_a)
+    return (ea + F.greatest(len_b - len_a, F.lit(0)) <= budget) & (eb + F.greatest(len_a - len_b, F.lit(0)) <= budget)

@@ -19,9 +19,8 @@ one task, so the join spreads every block over a grid of cells instead:
 
 Inside a cell, a cheap necessary condition runs before the distance: the
 popcounts of 64-bit character-set masks give a lower bound of the edit
-distance.  Masks are computed per key row after the grid
-exchange, so the work spreads over all partitions and is never repeated per
-pair.  Inputs are read twice (grid shape and grid sides), so callers should
+distance.  Masks are computed once per key, after a round-robin spread of the
+keys over all partitions, and never per pair.  Inputs are read twice (grid shape and grid sides), so callers should
 pass materialised key tables.  The distance itself uses Spark's
 banded Levenshtein with the key's edit budget as the bound.
 """
@@ -38,7 +37,7 @@ from toponym.functions.distance import (
     char_masks,
     edit_budget,
     edit_distance,
-    edit_lower_bound,
+    within_lower_bound,
     tier_label,
 )
 from toponym.session import shuffle_partitions
@@ -67,15 +66,23 @@ def similar_pairs(
     condition are never formed, and very long junk values form none.
     """
     n = partitions or shuffle_partitions(left.sparkSession)
+    # Masks are computed once per key, after spreading the keys over all
+    # partitions, and carried through the expansion below as two longs.
     lhs = (
         left.where(F.col("blk").isNotNull() & F.col("a").isNotNull())
         .withColumn("len_a", F.length("a"))
         .withColumn("k", budget(F.col("len_a")))
         .where(F.col("k") >= F.lit(max(min_edits, 0)))
+        .repartition(n)
+        .withColumn("mask", char_masks(F.col("a")))
+        .select("blk", "a", "len_a", "k", F.col("mask.once").alias("once_a"), F.col("mask.twice").alias("twice_a"))
     )
     rhs = (
         right.where(F.col("blk").isNotNull() & F.col("b").isNotNull())
         .withColumn("len_b", F.length("b"))
+        .repartition(n)
+        .withColumn("mask", char_masks(F.col("b")))
+        .select("blk", "b", "len_b", F.col("mask.once").alias("once_b"), F.col("mask.twice").alias("twice_b"))
     )
     # Right-side lengths per block: one row per (block, length) that occurs.
     lengths = rhs.groupBy("blk", F.col("len_b").alias("len")).agg(F.count(F.lit(1)).alias("nr"))
@@ -86,7 +93,7 @@ def similar_pairs(
         .withColumn("to", F.least(F.col("len_a") + F.col("k"), F.col("hi")))
         .where(F.col("from") <= F.col("to"))
         .withColumn("len", F.explode(F.sequence(F.col("from"), F.col("to"))))
-        .select("blk", "len", "a", "len_a", "k")
+        .select("blk", "len", "a", "len_a", "k", "once_a", "twice_a")
     )
     # One row per (block, length) present on both sides: the grid shape of
     # that sub-block.  Sub-blocks missing on either side have no pairs.
@@ -105,22 +112,22 @@ def similar_pairs(
         lhs.join(shape, ["blk", "len"])
         .withColumn("i", F.pmod(F.xxhash64("a"), F.col("pl")).cast("int"))
         .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("pr") - 1)))
-        .select(*cell, "a", "len_a", "k")
+        .select(*cell, "a", "len_a", "k", "once_a", "twice_a")
         .repartition(n, *cell)
-        .withColumn("mask_a", char_masks(F.col("a")))
     )
     rhs = (
         rhs.withColumnRenamed("len_b", "len")
         .join(shape, ["blk", "len"])
         .withColumn("j", F.pmod(F.xxhash64("b"), F.col("pr")).cast("int"))
         .withColumn("i", F.explode(F.sequence(F.lit(0), F.col("pl") - 1)))
-        .select(*cell, "b")
+        .select(*cell, "b", "once_b", "twice_b")
         .repartition(n, *cell)
-        .withColumn("mask_b", char_masks(F.col("b")))
     )
     k = F.col("k")
-    bound = edit_lower_bound(F.col("len_a"), F.col("mask_a"), F.col("len"), F.col("mask_b"))
-    pairs = lhs.join(rhs, cell).where(bound <= k)
+    maybe = within_lower_bound(
+        F.col("len_a"), F.col("once_a"), F.col("twice_a"), F.col("len"), F.col("once_b"), F.col("twice_b"), k
+    )
+    pairs = lhs.join(rhs, cell).where(maybe)
     pairs = pairs.withColumn("edits", edit_distance(F.col("a"), F.col("b"), k))
     return pairs.where(F.col("edits") >= F.lit(min_edits)).select("blk", "a", "b", "len_a", "edits")
 
