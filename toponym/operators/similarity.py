@@ -45,6 +45,11 @@ from toponym.session import shuffle_partitions
 # Keys per grid bucket; a cell compares at most CHUNK * CHUNK pairs.
 DEFAULT_CHUNK = 1000
 
+# The grid-shape tables have one row per (block, length) sub-block.  They are
+# broadcast when a count shows at most this many rows (a few megabytes);
+# beyond it they are joined with a shuffle.
+SHAPE_BROADCAST_ROWS = 200_000
+
 
 def similar_pairs(
     left: DataFrame,
@@ -86,9 +91,14 @@ def similar_pairs(
     )
     # Right-side lengths per block: one row per (block, length) that occurs.
     lengths = rhs.groupBy("blk", F.col("len_b").alias("len")).agg(F.count(F.lit(1)).alias("nr"))
+    small = lengths.count() <= SHAPE_BROADCAST_ROWS
+
+    def sized(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     span = lengths.groupBy("blk").agg(F.min("len").alias("lo"), F.max("len").alias("hi"))
     lhs = (
-        lhs.join(span, "blk")
+        lhs.join(sized(span), "blk")
         .withColumn("from", F.greatest(F.col("len_a") - F.col("k"), F.col("lo")))
         .withColumn("to", F.least(F.col("len_a") + F.col("k"), F.col("hi")))
         .where(F.col("from") <= F.col("to"))
@@ -108,6 +118,7 @@ def similar_pairs(
         )
     )
     cell = ["blk", "len", "i", "j"]
+    shape = sized(shape)
     lhs = (
         lhs.join(shape, ["blk", "len"])
         .withColumn("i", F.pmod(F.xxhash64("a"), F.col("pl")).cast("int"))
