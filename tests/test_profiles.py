@@ -61,3 +61,19 @@ def test_components_follow_long_chains(spark):
     nodes = spark.createDataFrame([("FR", n) for n in names] + [("IT", "Aaaa")], "blk string, name string")
     got = {(r.blk, r.name): r.label for r in clusters.connected_labels(nodes, clusters.single_edit_links(nodes)).collect()}
     assert got == {**{("FR", n): "Aaaa" for n in names[:5]}, ("FR", "Zzzz"): "Zzzy", ("FR", "Zzzy"): "Zzzy", ("IT", "Aaaa"): "Aaaa"}
+
+
+def test_source_match_rates_counts_distinct_records(spark):
+    from toponym.operators import profile
+
+    # Made-up records: id 1 is re-delivered; feed b has one unmatched record.
+    recs = spark.createDataFrame(
+        [(1, "a", "FR", "Paris"), (1, "a", "FR", "Paris"), (2, "a", "FR", "Pariss"), (3, "b", "FR", "Paris"), (4, "b", None, "x")],
+        "record_id long, source string, country_code string, city string",
+    )
+    rep = spark.createDataFrame(
+        [("FR", "Paris", 0), ("FR", "Pariss", 20), (None, "x", None)],
+        "Input_CountryCode string, Input_City string, distance_percent int",
+    )
+    got = {(r.source, r.distance_percent): (r.records, r.share) for r in profile.source_match_rates(recs, rep).collect()}
+    assert got == {("a", 0): (1, 0.5), ("a", 20): (1, 0.5), ("b", 0): (1, 0.5), ("b", None): (1, 0.5)}

@@ -440,3 +440,9 @@ def minhash_candidate_match(spark: SparkSession, d: str) -> DataFrame:
     """Exact matches plus fuzzy matches found through MinHash bands instead of all pairs."""
     p = _prepared(spark, d)
     return minhash.minhash_candidate_match(p.keys, p.gaz_keys)
+
+
+def source_match_rates(spark: SparkSession, d: str) -> DataFrame:
+    """Per source feed and tier: distinct records and their share of the feed."""
+    recs = tables.place_records(spark, d, "record_id", "source", "country_code", "city")
+    return profile.source_match_rates(recs, _report(spark, d))
