@@ -28,7 +28,10 @@ def _gazetteer(spark: SparkSession, d: str) -> DataFrame:
     return tables.gazetteer(spark, d, "cc_fips", "full_name_nd")
 
 
-def _prepared(spark: SparkSession, d: str) -> pipeline.Prepared:
+def _prepared(spark: SparkSession, d: str, count_records: bool = False) -> pipeline.Prepared:
+    if count_records:
+        recs = tables.place_records(spark, d, "record_id", "country_code", "city")
+        return pipeline.prepare(recs, _gazetteer(spark, d), count_records=True)
     return pipeline.prepare(_records(spark, d), _gazetteer(spark, d))
 
 
@@ -249,7 +252,8 @@ def stage_sample(spark: SparkSession, d: str) -> DataFrame:
 
 def tier_counts_report(spark: SparkSession, d: str) -> DataFrame:
     """Report rows and delivered records per tier, unmatched included."""
-    return quality.tier_counts_report(_report(spark, d), _pair_records(spark, d))
+    p = _prepared(spark, d, count_records=True)
+    return quality.tier_counts_report(report.match_report(p.cleaned, pipeline.match(p)), p.pair_records())
 
 
 # ---------------------------------------------------------------- distances on reviews
@@ -273,14 +277,14 @@ def _full_records(spark: SparkSession, d: str) -> DataFrame:
 
 def country_match_rates(spark: SparkSession, d: str) -> DataFrame:
     """Per typed country code: records, keys and the share matched exactly or fuzzily."""
-    p = _prepared(spark, d)
-    return profile.country_match_rates(_full_records(spark, d), p.keys, pipeline.match(p))
+    p = _prepared(spark, d, count_records=True)
+    return profile.country_match_rates(p.pair_records(), p.keys, pipeline.match(p))
 
 
 def spelling_variants(spark: SparkSession, d: str) -> DataFrame:
     """Per matched key: distinct raw spellings and records that reached it."""
-    p = _prepared(spark, d)
-    return profile.spelling_variants(p.cleaned, pipeline.match(p), _pair_records(spark, d))
+    p = _prepared(spark, d, count_records=True)
+    return profile.spelling_variants(p.cleaned.drop("records"), pipeline.match(p), p.pair_records())
 
 
 def blank_names_report(spark: SparkSession, d: str) -> DataFrame:
@@ -319,17 +323,17 @@ def gazetteer_name_collisions(spark: SparkSession, d: str) -> DataFrame:
 
 def gazetteer_coverage(spark: SparkSession, d: str) -> DataFrame:
     """Per gazetteer country: keys, keys used by matches, and records matched into it."""
-    p = _prepared(spark, d)
+    p = _prepared(spark, d, count_records=True)
     tiered = pipeline.match(p)
     rep = report.match_report(p.cleaned, tiered)
-    return profile.gazetteer_coverage(p.gaz_keys, tiered, rep, _pair_records(spark, d))
+    return profile.gazetteer_coverage(p.gaz_keys, tiered, rep, p.pair_records())
 
 
 def unmatched_top_names(spark: SparkSession, d: str) -> DataFrame:
     """The ten most frequent unmatched names per typed country."""
-    p = _prepared(spark, d)
+    p = _prepared(spark, d, count_records=True)
     attached = report.attach_matches(p.cleaned, pipeline.match(p))
-    return profile.unmatched_top_names(attached, _pair_records(spark, d), 10)
+    return profile.unmatched_top_names(attached, p.pair_records(), 10)
 
 
 # ---------------------------------------------------------------- sketches
@@ -345,10 +349,11 @@ def approx_length_quantiles(spark: SparkSession, d: str) -> DataFrame:
 
 def approx_unmatched_heavy_hitters(spark: SparkSession, d: str) -> DataFrame:
     """Unmatched names carried by at least one in a thousand records."""
-    p = _prepared(spark, d)
+    p = _prepared(spark, d, count_records=True)
     attached = report.attach_matches(p.cleaned, pipeline.match(p))
-    total = tables.place_records(spark, d, "record_id").select(F.countDistinct("record_id")).scalar()
-    return approx.unmatched_heavy_hitters(attached, _pair_records(spark, d), total)
+    pairs = p.pair_records()
+    total = pairs.select(F.sum("records")).scalar()
+    return approx.unmatched_heavy_hitters(attached, pairs, total)
 
 
 # ---------------------------------------------------------------- review

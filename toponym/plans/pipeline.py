@@ -20,9 +20,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from toponym.functions.distance import DEFAULT_TIERS
-from toponym.functions.normalize import NOISE_WORDS
+from toponym.functions.normalize import NOISE_WORDS, normalize_name
 from toponym.operators import cascade, clean, exact
 from toponym.operators.similarity import DEFAULT_CHUNK
 from toponym.session import shared_dir
@@ -44,6 +45,14 @@ class Prepared:
         """Input keys without an exact match (lazy)."""
         return exact.unmatched_keys(self.keys, self.gaz_keys)
 
+    def pair_records(self) -> DataFrame:
+        """Distinct records per raw pair (country_code, city, records); needs ``count_records``."""
+        if "records" not in self.cleaned.columns:
+            raise ValueError("prepare(..., count_records=True) keeps the record counts")
+        return self.cleaned.select(
+            F.col("Input_CountryCode").alias("country_code"), F.col("Input_City").alias("city"), "records"
+        )
+
 
 def materialise(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared folder and return the checkpointed frame."""
@@ -69,9 +78,21 @@ def prepare(
     gaz_country: str = "cc_fips",
     gaz_name: str = "full_name_nd",
     noise_words: Sequence[str] = NOISE_WORDS,
+    count_records: bool = False,
 ) -> Prepared:
-    """Clean and key both sides once; returns materialised tables."""
-    cleaned = materialise(clean.clean_input(records, country, city, noise_words))
+    """Clean and key both sides once; returns materialised tables.
+
+    With ``count_records`` the cleaned pairs also carry ``records``, the
+    distinct ``record_id`` count of each raw pair, taken in the same pass
+    over the records.
+    """
+    if count_records:
+        pairs = records.groupBy(
+            F.col(country).alias("Input_CountryCode"), F.col(city).alias("Input_City")
+        ).agg(F.countDistinct("record_id").alias("records"))
+        cleaned = materialise(pairs.withColumn("normalized_city", normalize_name("Input_City", noise_words)))
+    else:
+        cleaned = materialise(clean.clean_input(records, country, city, noise_words))
     keys = materialise(clean.input_keys(cleaned))
     gaz_keys = prepare_gazetteer(gazetteer, gaz_country, gaz_name, noise_words)
     return Prepared(cleaned, keys, gaz_keys)
