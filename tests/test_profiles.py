@@ -77,3 +77,20 @@ def test_source_match_rates_counts_distinct_records(spark):
     )
     got = {(r.source, r.distance_percent): (r.records, r.share) for r in profile.source_match_rates(recs, rep).collect()}
     assert got == {("a", 0): (1, 0.5), ("a", 20): (1, 0.5), ("b", 0): (1, 0.5), ("b", None): (1, 0.5)}
+
+
+def test_enrich_records_splits_hot_pairs(spark):
+    from toponym.operators import profile
+
+    # Made-up records: pair (FR, Paris) carries most records and is hot.
+    rows = [(i, "FR", "Paris", None) for i in range(1, 40)] + [(40, "IT", "Rome", None), (41, None, None, None), (1, "FR", "Paris", None)]
+    recs = spark.createDataFrame(rows, "record_id long, country_code string, city string, received_at timestamp")
+    rep = spark.createDataFrame(
+        [("FR", "Paris", "FR", "Paris", "No", 0), ("IT", "Rome", "IT", "Roma", "No", 25), (None, None, None, None, "Yes", None)],
+        "Input_CountryCode string, Input_City string, Output_CountryCode string, Output_City string, Output_BlankCity string, distance_percent int",
+    )
+    counts = profile.pair_records(recs)
+    plain = sorted(map(tuple, records.enrich_records(recs, rep).collect()), key=repr)
+    split = sorted(map(tuple, records.enrich_records(recs, rep, counts).collect()), key=repr)
+    assert plain == split
+    assert len(split) == 41

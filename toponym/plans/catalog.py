@@ -380,7 +380,7 @@ def learn_match_acceptance(spark: SparkSession, d: str) -> DataFrame:
 def reconcile_records(spark: SparkSession, d: str) -> DataFrame:
     """Every delivered record with its gazetteer match, by record id."""
     recs = tables.place_records(spark, d, "record_id", "country_code", "city", "received_at")
-    return records.reconcile_records(recs, _prepared(spark, d))
+    return records.reconcile_records(recs, _prepared(spark, d, count_records=True))
 
 
 def quarantine_records(spark: SparkSession, d: str) -> DataFrame:
