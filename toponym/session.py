@@ -5,6 +5,7 @@ The library never changes session settings; it only reads them.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,12 +20,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for materialised tables (``spark.checkpoint.dir``).
 
-    Raises when it is unset: a machine-local folder would not survive the
-    loss of an executor on a cluster.
+    On a cluster it must be set: a machine-local folder would not survive the
+    loss of an executor.  A local-mode session runs on one machine, so there
+    a fresh temporary folder serves when the setting is absent.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        base = tempfile.mkdtemp(prefix="toponym-checkpoints-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
