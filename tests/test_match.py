@@ -155,3 +155,21 @@ def test_funnel_and_report_counts(spark, small_tables):
             r.Input_City is None, r.Input_City) for r in numbered]
     enc = [tuple((x.encode("utf-8") if isinstance(x, str) else x) for x in k) for k in key]
     assert enc == sorted(enc, key=lambda t: tuple((v is None, v) for v in t))
+
+
+def test_minhash_matches_are_valid_and_recall_most(spark, small_tables):
+    from toponym.operators import minhash
+
+    records = spark.read.parquet(f"{small_tables}/place_records.parquet").select("country_code", "city")
+    gaz = spark.read.parquet(f"{small_tables}/gazetteer.parquet").select("cc_fips", "full_name_nd")
+    p = pipeline.prepare(records, gaz)
+    exact_rows = {(r[0], r[1]): (r[3], r[4]) for r in pipeline.match(p).collect()}
+    approx = {(r[0], r[1]): (r[3], r[4]) for r in minhash.minhash_candidate_match(p.keys, p.gaz_keys).collect()}
+    gaz_keys = {tuple(r) for r in p.gaz_keys.collect()}
+    for (c, n), (g, tier) in approx.items():
+        assert (c, g) in gaz_keys
+        d = model.levenshtein(n, g)
+        assert tier == (0 if d == 0 else model.tier_of(d, len(n)))
+        assert tier <= exact_rows[(c, n)][1] or d >= model.levenshtein(n, exact_rows[(c, n)][0])
+    assert {k for k, v in approx.items() if v[1] == 0} == {k for k, v in exact_rows.items() if v[1] == 0}
+    assert len(approx) >= 0.9 * len(exact_rows)
