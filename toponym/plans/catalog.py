@@ -284,7 +284,7 @@ def country_match_rates(spark: SparkSession, d: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, d: str) -> DataFrame:
     """Per matched key: distinct raw spellings and records that reached it."""
     p = _prepared(spark, d, count_records=True)
-    return profile.spelling_variants(p.cleaned.drop("records"), pipeline.match(p), p.pair_records())
+    return profile.spelling_variants(p.cleaned.drop("records", "rows"), pipeline.match(p), p.pair_records())
 
 
 def blank_names_report(spark: SparkSession, d: str) -> DataFrame:
@@ -380,7 +380,7 @@ def learn_match_acceptance(spark: SparkSession, d: str) -> DataFrame:
 def reconcile_records(spark: SparkSession, d: str) -> DataFrame:
     """Every delivered record with its gazetteer match, by record id."""
     recs = tables.place_records(spark, d, "record_id", "country_code", "city", "received_at")
-    return records.reconcile_records(recs, _prepared(spark, d, count_records=True))
+    return records.reconcile_records(recs, _prepared(spark, d))
 
 
 def quarantine_records(spark: SparkSession, d: str) -> DataFrame:

@@ -33,7 +33,7 @@ from toponym.session import shared_dir
 class Prepared:
     """Materialised inputs of the matcher.
 
-    ``cleaned``: distinct raw input pairs with ``normalized_city``;
+    ``cleaned``: distinct raw input pairs with ``normalized_city`` (and counts);
     ``keys``: distinct input keys; ``gaz_keys``: distinct gazetteer keys.
     """
 
@@ -45,6 +45,15 @@ class Prepared:
         """Input keys without an exact match (lazy)."""
         return exact.unmatched_keys(self.keys, self.gaz_keys)
 
+    def pair_rows(self) -> DataFrame:
+        """Input rows per raw pair (country_code, city, records), copies included.
+
+        Cheap to keep and good enough to find the hot pairs a join must salt.
+        """
+        return self.cleaned.select(
+            F.col("Input_CountryCode").alias("country_code"), F.col("Input_City").alias("city"), F.col("rows").alias("records")
+        )
+
     def pair_records(self) -> DataFrame:
         """Distinct records per raw pair (country_code, city, records); needs ``count_records``."""
         if "records" not in self.cleaned.columns:
@@ -82,17 +91,15 @@ def prepare(
 ) -> Prepared:
     """Clean and key both sides once; returns materialised tables.
 
-    With ``count_records`` the cleaned pairs also carry ``records``, the
-    distinct ``record_id`` count of each raw pair, taken in the same pass
-    over the records.
+    The cleaned pairs carry ``rows``, the input rows of each raw pair, and
+    with ``count_records`` also ``records``, the distinct ``record_id``
+    count, both taken in the same pass over the records.
     """
+    counts = [F.count(F.lit(1)).alias("rows")]
     if count_records:
-        pairs = records.groupBy(
-            F.col(country).alias("Input_CountryCode"), F.col(city).alias("Input_City")
-        ).agg(F.countDistinct("record_id").alias("records"))
-        cleaned = materialise(pairs.withColumn("normalized_city", normalize_name("Input_City", noise_words)))
-    else:
-        cleaned = materialise(clean.clean_input(records, country, city, noise_words))
+        counts.append(F.countDistinct("record_id").alias("records"))
+    pairs = records.groupBy(F.col(country).alias("Input_CountryCode"), F.col(city).alias("Input_City")).agg(*counts)
+    cleaned = materialise(pairs.withColumn("normalized_city", normalize_name("Input_City", noise_words)))
     keys = materialise(clean.input_keys(cleaned))
     gaz_keys = prepare_gazetteer(gazetteer, gaz_country, gaz_name, noise_words)
     return Prepared(cleaned, keys, gaz_keys)
