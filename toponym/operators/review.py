@@ -130,7 +130,7 @@ def learn_match_acceptance(train: DataFrame, test: DataFrame, seed: int = 11) ->
         return pair_features(df).withColumn("fv", array_to_vector("features"))
 
     fit_rows = prep(train).withColumn("label", F.col("accepted").cast("double"))
-    model = GBTClassifier(featuresCol="fv", labelCol="label", maxIter=60, maxDepth=4, seed=seed).fit(fit_rows)
+    model = GBTClassifier(featuresCol="fv", labelCol="label", maxIter=30, maxDepth=4, seed=seed).fit(fit_rows)
     scored = model.transform(prep(test))
     p = vector_to_array(F.col("probability"))[1]
     return scored.select("review_id", p.alias("p_accept"), (p >= 0.5).alias("accept"))
