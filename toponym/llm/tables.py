@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from toponym.session import new_work_path
 
@@ -57,3 +58,18 @@ def summed(df: DataFrame, size: int, add: Callable[[pa.RecordBatch, np.ndarray],
     for row in df.mapInArrow(partial, schema).repartition("part").mapInArrow(merge, schema).collect():
         out[row.part : row.part + _CELLS] = np.frombuffer(row.cells, np.float64)
     return out
+
+
+def sent_if_small(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """``df``, marked to be sent whole to all tasks of a join if it has at most ``rows`` rows.
+
+    For narrow tables, such as ids with a number each.  The rows are counted, so
+    pass a saved table.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
+
+
+def without_documents(documents: DataFrame, ids: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """``documents`` less those whose id is in ``ids`` (one column)."""
+    gone = saved(ids.toDF("_gone").distinct(), "gone")
+    return documents.join(sent_if_small(gone), documents[doc_id] == gone["_gone"], "left_anti")

@@ -1,7 +1,7 @@
 """Words of whole text columns and their hashes, a slice of rows at a time.
 
 A word is a run of bytes other than the space and the control characters
-tab to carriage return.  All words of a slice are found and hashed with a few
+tab to carriage return, unless another table of byte kinds is given.  All words of a slice are found and hashed with a few
 numpy passes over its UTF-8 bytes, so no Python object is made per word.
 
 A word's hash is a polynomial over its bytes modulo 2**64, taken from one
@@ -23,8 +23,14 @@ SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _U64 = np.uint64
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Per byte, the kind of word it is in; 0 parts words.
+WORDS = np.ones(256, np.uint8)
+WORDS[[9, 10, 11, 12, 13, 32]] = 0
+# Letters and digits of any alphabet are one kind, runs of other characters another.
+TERMS_AND_SIGNS = np.where(WORDS > 0, 2, 0).astype(np.uint8)
+TERMS_AND_SIGNS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
+# The same without the runs of other characters.
+TERMS = TERMS_AND_SIGNS % 2
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _powers = (np.ones(1, _U64), np.ones(1, _U64))
@@ -102,17 +108,15 @@ class Words:
         return at, mix(h)
 
 
-def _find(data: np.ndarray, rows: np.ndarray, lower: bool) -> Words:
+def _find(data: np.ndarray, rows: np.ndarray, lower: bool, kinds: np.ndarray) -> Words:
     if lower:
         data = _LOWER[data]
-    n = len(data)
-    inside = ~_SPACE[data]
-    edge = np.zeros(n + 1, dtype=bool)  # a row begins here
+    kind = kinds[data]
+    edge = np.ones(len(data) + 1, dtype=bool)  # a word may begin or end here
+    edge[1:-1] = kind[1:] != kind[:-1]
     edge[rows] = True
-    before, after = np.zeros(n, dtype=bool), np.zeros(n, dtype=bool)
-    before[1:], after[:-1] = inside[:-1], inside[1:]
-    start = np.flatnonzero(inside & ~(before & ~edge[:n]))
-    end = np.flatnonzero(inside & ~(after & ~edge[1:])) + 1
+    start = np.flatnonzero(edge[:-1] & (kind > 0))
+    end = np.flatnonzero(edge[1:] & (kind > 0)) + 1
     return Words(data, rows, start, end, np.searchsorted(start, rows))
 
 
@@ -124,10 +128,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8), at
 
 
-def slices(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, int, Words]]:
+def slices(column: pa.Array, lower: bool = False, kinds: np.ndarray = WORDS) -> Iterator[tuple[int, int, Words]]:
     """First row, end row and words of each slice of a text column.
 
-    ``lower`` turns A-Z into lower case first.
+    ``lower`` turns A-Z into lower case first; ``kinds`` says what a word is.
     """
     if not len(column):
         return
@@ -136,5 +140,5 @@ def slices(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, int, Wo
     while first < len(column):
         end = max(first + 1, int(np.searchsorted(at, at[first] + SLICE_BYTES, "right")) - 1)
         end = min(end, len(column))
-        yield first, end, _find(data[at[first] : at[end]], at[first : end + 1] - at[first], lower)
+        yield first, end, _find(data[at[first] : at[end]], at[first : end + 1] - at[first], lower, kinds)
         first = end
