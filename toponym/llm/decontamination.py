@@ -69,6 +69,16 @@ def _hashes(words: Column, step: int) -> Column:
     return F.transform(at, lambda k: F.struct((k * step).alias("at"), F.xxhash64(F.slice(words, k * step + 1, BLOCK_WORDS)).alias("hash")))
 
 
+def _verdict(pairs: str, min_match: float) -> Column:
+    """Share of the item's words among the agreed ``pairs``, slots that differ, and whether that is a leak."""
+    slots = F.filter(pairs, lambda p: p["ours"].rlike(f"^[{_N}{_P}{_U}]"))
+    slots = F.array_distinct(F.transform(slots, lambda p: F.struct(p["our_word"].alias("ours"), p["their_word"].alias("theirs"))))
+    matched = F.size(F.array_distinct(F.transform(pairs, lambda p: p["place"]))) / F.col("length")
+    consistent = F.size(slots) == F.size(F.array_distinct(F.transform(slots, lambda s: s["ours"])))
+    changed = F.size(F.filter(slots, lambda s: s["ours"] != s["theirs"]))
+    return F.struct(matched.alias("matched"), changed.alias("changed_slots"), ((matched >= min_match) & consistent).alias("leak"))
+
+
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -103,17 +113,17 @@ def find_leaks(
             F.col("item_words").alias("our_word"), stretch(F.col("words")).alias("their_word"),
         ).alias("pairs"),
     )
-    agreed = laid.withColumn("pairs", F.filter("pairs", lambda p: p["ours"] == p["theirs"])).groupBy("doc_id", "item_id").agg(
-        F.max(F.size("item")).alias("length"), F.min("shift").alias("at"), F.flatten(F.collect_list("pairs")).alias("pairs")
+    each = laid.withColumn("pairs", F.filter("pairs", lambda p: p["ours"] == p["theirs"])).withColumn("length", F.size("item"))
+    each = each.withColumn("one", _verdict("pairs", min_match)).groupBy("doc_id", "item_id").agg(
+        F.first("length").alias("length"), F.min("shift").alias("shift"), F.flatten(F.collect_list("pairs")).alias("pairs"),
+        F.max(F.when(F.col("one.leak"), F.struct("one.matched", (-F.col("one.changed_slots")).alias("same"), (-F.col("shift")).alias("first")))).alias("best"),
     )
-    slots = F.array_distinct(F.transform(F.filter("pairs", lambda p: p["ours"].rlike(f"^[{_N}{_P}{_U}]")), lambda p: F.struct(p["our_word"].alias("ours"), p["their_word"].alias("theirs"))))
-    agreed = agreed.withColumn("slots", slots).select(
+    # Words put in or left out part an item into pieces with shifts of their own: then all together must do.
+    best, joined = F.col("best"), each.withColumn("all", _verdict("pairs", min_match)).where("best is not null or all.leak")
+    return joined.select(
         "doc_id",
         "item_id",
-        (F.size(F.array_distinct(F.transform("pairs", lambda p: p["place"]))) / F.col("length")).alias("matched"),
-        F.size(F.filter("slots", lambda s: s["ours"] != s["theirs"])).alias("changed_slots"),
-        F.greatest("at", F.lit(0)).cast("long").alias("at"),
-        (F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["ours"])))).alias("consistent"),
+        F.coalesce(best["matched"], F.col("all.matched")).alias("matched"),
+        F.coalesce(-best["same"], F.col("all.changed_slots")).alias("changed_slots"),
+        F.greatest(F.coalesce(-best["first"], F.col("shift")), F.lit(0)).cast("long").alias("at"),
     )
-    # A word-for-word copy stays one when the document holds the item in a second form, too.
-    return agreed.where((F.col("matched") >= min_match) & (F.col("consistent") | (F.col("changed_slots") == 0))).drop("consistent")

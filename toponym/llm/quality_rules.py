@@ -33,13 +33,15 @@ from toponym.llm.words import Words, mix, slices
 MIN_CHARS = 100
 MIN_WORDS = 40
 MAX_CLASS_DISTANCE = 0.25
-MAX_WORD_DISTANCE = 0.5
+MAX_WORD_DISTANCE = 0.42
 
 # Languages that get a reference, most frequent first.
 MAX_LANGUAGES = 500
 # Words are counted in so many hashed bins; the fullest bins are the common words.
 WORD_BINS = 4096
 COMMON_WORDS = 64
+# A common word makes up at least this share of its language's words.
+COMMON_SHARE = 0.005
 
 _SYMBOLS = b"#*$%&|<>"
 _CLASSES = 7  # white space, a-z, A-Z, digits, punctuation, other symbols, beyond ASCII
@@ -109,6 +111,7 @@ def language_references(documents: DataFrame, text: str = "text", lang: str = "l
     classes, words = table[:, :_CLASSES], table[:, _CLASSES:]
     bins = np.argsort(-words, axis=1, kind="stable")[:, :COMMON_WORDS]
     common = np.take_along_axis(words, bins, axis=1)
+    common[common < COMMON_SHARE * words.sum(axis=1, keepdims=True)] = 0
     rest = words.sum(axis=1, keepdims=True) - common.sum(axis=1, keepdims=True)
     shares = lambda x: x / np.maximum(x.sum(axis=1, keepdims=True), 1)
     return References(shares(classes), bins, shares(np.hstack([common, rest])))
@@ -162,7 +165,7 @@ def _measure(words: Words, refs: References) -> dict[str, np.ndarray]:
     for reference, bins, common in zip(refs.classes, refs.bins, refs.words, strict=True):
         class_distance = np.minimum(class_distance, _distance(classes, reference))
         slot = np.full(WORD_BINS, len(bins))
-        slot[bins] = np.arange(len(bins))
+        slot[bins[common[:-1] > 0]] = np.flatnonzero(common[:-1] > 0)
         counts = np.bincount(words.row * (len(bins) + 1) + slot[_bins(words)], minlength=n * (len(bins) + 1))
         word_distance = np.minimum(word_distance, _distance(counts.reshape(n, -1), common))
     n_words, repeated = words.counts, _repeated_words(words)
