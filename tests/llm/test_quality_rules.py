@@ -42,7 +42,7 @@ def test_measures_equal_a_recount(spark):
 
 
 def test_junk_is_rejected_and_ordinary_text_kept(spark):
-    plain = [" ".join(f"the {a}{b}ing of {b}{a} was" for b in "bcdfgklmnp") for a in ("ra", "se", "ti", "lo", "mu", "ve", "da", "no")]
+    plain = [" ".join(f"the {a}{b}ing of {b}{a} was" for b in "bcdfgklmnprstvwz") for a in ("ra", "se", "ti", "lo", "mu", "ve", "da", "no")]
     junk = ["#### $$$ " + " ".join(f"|{k}$$$ ***%%%" for k in range(60)), " ".join(f"{k:09d}" for k in range(80))]
     rows = [(k, text, "en" if k in (1, 3, 5, 7) else None, "x") for k, text in enumerate(plain + junk)]
     documents, refs, found = measures(spark, rows)
