@@ -172,4 +172,5 @@ def test_minhash_matches_are_valid_and_recall_most(spark, small_tables):
         assert tier == (0 if d == 0 else model.tier_of(d, len(n)))
         assert tier <= exact_rows[(c, n)][1] or d >= model.levenshtein(n, exact_rows[(c, n)][0])
     assert {k for k, v in approx.items() if v[1] == 0} == {k for k, v in exact_rows.items() if v[1] == 0}
-    assert len(approx) >= 0.9 * len(exact_rows)
+    fuzzy = {k for k, v in exact_rows.items() if v[1] > 0}
+    assert len(fuzzy & set(approx)) >= 0.85 * len(fuzzy)

@@ -1,9 +1,9 @@
-"""Review cut-offs, quarantine reasons, code mapping and connected components on built rows."""
+"""Review cut-offs, quarantine reasons, code mapping and record lookups on built rows."""
 
 from __future__ import annotations
 
 from tests import model
-from toponym.operators import clusters, codes, review
+from toponym.operators import codes, review
 from toponym.plans import records
 
 
@@ -56,13 +56,6 @@ def test_code_lookup(spark):
     assert got == {" fr ": ("FR", "FR"), "DEU": ("GM", "GM"), "de": ("GM", "GM"), "AB": (None, "AB"), "ZZ": (None, "ZZ"), None: (None, None)}
 
 
-def test_components_follow_long_chains(spark):
-    names = ["Aaaa", "Aaab", "Aabb", "Abbb", "Bbbb", "Zzzz", "Zzzy"]
-    nodes = spark.createDataFrame([("FR", n) for n in names] + [("IT", "Aaaa")], "blk string, name string")
-    got = {(r.blk, r.name): r.label for r in clusters.connected_labels(nodes, clusters.single_edit_links(nodes)).collect()}
-    assert got == {**{("FR", n): "Aaaa" for n in names[:5]}, ("FR", "Zzzz"): "Zzzy", ("FR", "Zzzy"): "Zzzy", ("IT", "Aaaa"): "Aaaa"}
-
-
 def test_source_match_rates_counts_distinct_records(spark):
     from toponym.operators import profile
 

@@ -1,19 +1,7 @@
 """Clusters of typed spellings linked by single edits (connected components).
 
-Nodes are input keys; two keys of one country are linked when their names
-are one edit apart (the grid similarity join with a budget of one).  The
-components are found by min-label propagation with pointer jumping, all as
-joins and aggregations:
-
-1. every node takes the smallest label among itself and its neighbours;
-2. every node then takes the label of its label (pointer jumping), which
-   halves label chains, so the rounds grow with the log of a component's
-   diameter rather than the diameter;
-3. a round that changes no label ends the loop.
-
-Labels are names, so a component ends labelled with its smallest name by
-code point.  Each round's labels are checkpointed, which keeps the plan
-short and lets a lost executor recompute one round.
+Nodes are input keys; two keys of one country are linked when their names are
+one edit apart.  A cluster is labelled with its smallest name by code point.
 """
 
 from __future__ import annotations
@@ -21,67 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toponym.operators.similarity import similar_pairs
-from toponym.plans.pipeline import materialise
-
-# Upper bound on propagation rounds; pointer jumping needs about
-# log2(diameter) + 2 of them.
-MAX_ROUNDS = 64
-
-
-def single_edit_links(nodes: DataFrame) -> DataFrame:
-    """Undirected links (both directions) between names of one block one edit apart.
-
-    ``nodes`` has ``blk`` and ``name``.  Columns: blk, src, dst.
-    """
-    pairs = similar_pairs(
-        nodes.withColumnRenamed("name", "a"), nodes.withColumnRenamed("name", "b"), budget=lambda n: F.lit(1)
-    ).where(F.col("a") != F.col("b"))
-    return pairs.select("blk", F.col("a").alias("src"), F.col("b").alias("dst"))
+from toponym.operators.components import connected_components
+from toponym.operators.one_edit import one_edit_pairs
+from toponym.session import materialise
 
 
-def connected_labels(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Per node (blk, name): ``label``, the smallest name of its component."""
-    labels = materialise(nodes.select("blk", "name", F.col("name").alias("label")))
-    links = materialise(links)
-    for _ in range(max_rounds):
-        heard = links.join(labels.select("blk", F.col("name").alias("src"), "label"), ["blk", "src"]).select(
-            "blk", F.col("dst").alias("name"), "label"
-        )
-        spread = (
-            labels.unionByName(heard).groupBy("blk", "name").agg(F.min("label").alias("label"))
-        )
-        hop = spread.select("blk", F.col("name").alias("label"), F.col("label").alias("hop"))
-        jumped = spread.join(hop, ["blk", "label"], "left").select(
-            "blk", "name", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
-        )
-        jumped = materialise(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), ["blk", "name"])
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if not changed:
-            break
-    return labels
+def cluster_names(nodes: DataFrame) -> DataFrame:
+    """Per node (distinct ``blk`` and ``name``): ``cluster``, the smallest name of its component."""
+    pairs = one_edit_pairs(nodes.withColumnRenamed("name", "a"), nodes.withColumnRenamed("name", "b")).where("a < b")
+    node = lambda name: F.struct(F.col("blk"), F.col(name).alias("name"))
+    parts = connected_components(pairs.select(node("a").alias("a"), node("b").alias("b")))
+    parts = parts.select("node.blk", "node.name", F.col("component.name").alias("cluster"))
+    return nodes.join(parts, ["blk", "name"], "left").select("blk", "name", F.coalesce("cluster", "name").alias("cluster"))
 
 
 def spelling_clusters(keys: DataFrame) -> DataFrame:
     """Per input key with a country and a non-empty name: its cluster label and size."""
-    nodes = keys.where(
-        F.col("Input_CountryCode").isNotNull()
-        & F.col("normalized_city").isNotNull()
-        & (F.col("normalized_city") != F.lit(""))
-    ).select(F.col("Input_CountryCode").alias("blk"), F.col("normalized_city").alias("name"))
-    nodes = materialise(nodes)
-    labels = connected_labels(nodes, single_edit_links(nodes))
-    sizes = labels.groupBy("blk", "label").agg(F.count(F.lit(1)).alias("size"))
-    out = labels.join(sizes, ["blk", "label"])
-    return out.select(
-        F.col("blk").alias("Input_CountryCode"),
-        F.col("name").alias("normalized_city"),
-        F.col("label").alias("cluster"),
-        F.col("size").cast("long").alias("size"),
+    nodes = keys.where("Input_CountryCode is not null and normalized_city != ''")
+    nodes = materialise(nodes.select(F.col("Input_CountryCode").alias("blk"), F.col("normalized_city").alias("name")))
+    labels = materialise(cluster_names(nodes))
+    sizes = labels.groupBy("blk", "cluster").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, ["blk", "cluster"]).select(
+        F.col("blk").alias("Input_CountryCode"), F.col("name").alias("normalized_city"), "cluster", "size"
     )

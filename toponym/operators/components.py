@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toponym.plans.pipeline import materialise
+from toponym.session import materialise
 
 
 def _roots(links: DataFrame) -> DataFrame:

@@ -28,7 +28,10 @@ def blank_flag(name: Column) -> Column:
 
 
 def attach_matches(clean: DataFrame, tiered: DataFrame) -> DataFrame:
-    """Every cleaned input row with its key's match; keys with a null part find none."""
+    """Every cleaned input row with its key's match; keys with a null part find none.
+
+    A record count per row (``records``) is passed on.
+    """
     joined = clean.join(tiered, ["Input_CountryCode", "normalized_city"], "left")
     return joined.select(
         "Input_CountryCode",
@@ -37,11 +40,16 @@ def attach_matches(clean: DataFrame, tiered: DataFrame) -> DataFrame:
         "Output_CountryCode",
         "normalized_geo_city",
         "distance_percent",
+        *_counts(clean),
     )
 
 
+def _counts(rows: DataFrame) -> list[str]:
+    return ["records"] if "records" in rows.columns else []
+
+
 def match_report(clean: DataFrame, tiered: DataFrame) -> DataFrame:
-    """The six report columns; Output_City is the *normalised* gazetteer name."""
+    """The six report columns, and ``records`` if the input has it; Output_City is the *normalised* gazetteer name."""
     attached = attach_matches(clean, tiered)
     return attached.select(
         "Input_CountryCode",
@@ -50,6 +58,7 @@ def match_report(clean: DataFrame, tiered: DataFrame) -> DataFrame:
         F.col("normalized_geo_city").alias("Output_City"),
         blank_flag(F.col("normalized_geo_city")).alias("Output_BlankCity"),
         "distance_percent",
+        *_counts(clean),
     )
 
 

@@ -104,24 +104,25 @@ def pair_features(pairs: DataFrame) -> DataFrame:
         rel(d_norm, F.length(a_n)),
         rel(d_lower, F.length(a_n)),
         d_fold.cast("double"),
-        F.least(F.abs(len_a - len_b).cast("double"), F.lit(50.0)),
+        F.abs(len_a - len_b).cast("double"),
         (a_f == b_f).cast("double"),
         (F.soundex(a_f) == F.soundex(b_f)).cast("double"),
         (F.substring(a_f, 1, 2) == F.substring(b_f, 1, 2)).cast("double"),
         (F.substring(F.reverse(a_f), 1, 2) == F.substring(F.reverse(b_f), 1, 2)).cast("double"),
-        F.least(F.length(a_raw).cast("double"), F.lit(100.0)) / 100.0,
+        F.length(a_raw).cast("double"),
         F.coalesce(F.length(a_f) == 0, F.lit(True)).cast("double"),
     ]
     return pairs.withColumn("features", F.array(*[F.coalesce(f, F.lit(0.0)) for f in feats]))
 
 
-def learn_match_acceptance(train: DataFrame, test: DataFrame, seed: int = 11) -> DataFrame:
+def learn_match_acceptance(train: DataFrame, test: DataFrame, seed: int = 11, rounds: int = 60) -> DataFrame:
     """Fit a gradient-boosted classifier on verdicts and score held-out pairs.
 
     ``train`` has ``input_city``, ``candidate_name`` and boolean
     ``accepted``; ``test`` has ``review_id``, ``input_city`` and
     ``candidate_name``.  Returns ``review_id``, ``p_accept`` in [0, 1] and
-    ``accept`` (``p_accept >= 0.5``).  Training runs distributed in Spark ML.
+    ``accept`` (``p_accept >= 0.5``).  Training runs distributed in Spark ML,
+    with ``rounds`` boosting rounds.
     """
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -130,7 +131,7 @@ def learn_match_acceptance(train: DataFrame, test: DataFrame, seed: int = 11) ->
         return pair_features(df).withColumn("fv", array_to_vector("features"))
 
     fit_rows = prep(train).withColumn("label", F.col("accepted").cast("double"))
-    model = GBTClassifier(featuresCol="fv", labelCol="label", maxIter=30, maxDepth=4, seed=seed).fit(fit_rows)
+    model = GBTClassifier(featuresCol="fv", labelCol="label", maxIter=rounds, maxDepth=4, seed=seed).fit(fit_rows)
     scored = model.transform(prep(test))
     p = vector_to_array(F.col("probability"))[1]
     return scored.select("review_id", p.alias("p_accept"), (p >= 0.5).alias("accept"))

@@ -40,11 +40,15 @@ from toponym.functions.distance import (
     within_lower_bound,
     tier_label,
 )
-from toponym.session import shuffle_partitions
+from toponym.operators.one_edit import one_edit_pairs
+from toponym.session import materialise, shuffle_partitions
 
 # Keys per grid bucket; a cell compares at most CHUNK * CHUNK pairs.
 DEFAULT_CHUNK = 1000
 
+# Pairs that one task of the join should weigh.
+PAIRS_PER_TASK = 40_000_000
+
 # The grid-shape tables have one row per (block, length) sub-block.  They are
 # broadcast when a count shows at most this many rows (a few megabytes);
 # beyond it they are joined with a shuffle.
@@ -115,10 +119,13 @@ def similar_pairs(
             "len",
             F.ceil(F.col("nl") / chunk).cast("int").alias("pl"),
             F.ceil(F.col("nr") / chunk).cast("int").alias("pr"),
+            (F.col("nl") * F.col("nr")).alias("pairs"),
         )
     )
+    shape = materialise(shape)
+    n = max(n, -(-(shape.agg(F.sum("pairs")).first()[0] or 0) // PAIRS_PER_TASK))
     cell = ["blk", "len", "i", "j"]
-    shape = sized(shape)
+    shape = sized(shape.drop("pairs"))
     lhs = (
         lhs.join(shape, ["blk", "len"])
         .withColumn("i", F.pmod(F.xxhash64("a"), F.col("pl")).cast("int"))
@@ -206,8 +213,20 @@ def best_candidate(
     max_tier: int = max(DEFAULT_TIERS),
     chunk: int = DEFAULT_CHUNK,
 ) -> DataFrame:
-    """The closest gazetteer key within ``max_tier`` for each residue key that has one."""
-    return closest(candidate_pairs(residue, gaz_keys, max_tier, chunk=chunk))
+    """The closest gazetteer key within ``max_tier`` for each residue key that has one.
+
+    Residue keys equal no gazetteer key, so a name one edit away can't be
+    beaten: the one-edit index settles those keys, and only the others are
+    compared with all names of similar length.
+    """
+    residue = materialise(residue)
+    near = one_edit_pairs(_residue_side(residue), _gazetteer_side(gaz_keys)).where(edit_budget(F.length("a"), max_tier) >= 1)
+    near = near.select(
+        F.col("blk").alias("Input_CountryCode"), F.col("a").alias("normalized_city"), F.col("b").alias("normalized_geo_city"), "edits"
+    )
+    settled = materialise(closest(near))
+    rest = materialise(residue.join(settled, ["Input_CountryCode", "normalized_city"], "left_anti"))
+    return settled.unionByName(closest(candidate_pairs(rest, gaz_keys, max_tier, chunk=chunk)))
 
 
 def fuzzy_match(
@@ -233,21 +252,22 @@ def fuzzy_match_absolute(
 ) -> DataFrame:
     """Each key matched to a gazetteer key at most ``max_edits`` edits away; equal names qualify.
 
-    Columns: the input key, the gazetteer key and ``edits``.
+    Columns: the input key, the gazetteer key and ``edits``.  One edit is
+    looked up in an index; larger budgets compare names of similar length.
     """
-    pairs = similar_pairs(
-        _residue_side(keys),
-        _gazetteer_side(gaz_keys),
-        budget=lambda n: F.lit(max_edits),
-        min_edits=0,
-        chunk=chunk,
-    ).select(
-        F.col("blk").alias("Input_CountryCode"),
-        F.col("a").alias("normalized_city"),
-        F.col("b").alias("normalized_geo_city"),
-        "edits",
+    sides = _residue_side(keys), _gazetteer_side(gaz_keys)
+    if max_edits <= 1:
+        pairs = one_edit_pairs(*sides, min_edits=0).where(F.col("edits") <= max_edits)
+    else:
+        pairs = similar_pairs(*sides, budget=lambda n: F.lit(max_edits), min_edits=0, chunk=chunk)
+    return closest(
+        pairs.select(
+            F.col("blk").alias("Input_CountryCode"),
+            F.col("a").alias("normalized_city"),
+            F.col("b").alias("normalized_geo_city"),
+            "edits",
+        )
     )
-    return closest(pairs)
 
 
 def top_k_candidates(pairs: DataFrame, k: int = 3) -> DataFrame:
@@ -288,24 +308,21 @@ def ambiguous_matches(pairs: DataFrame) -> DataFrame:
     return tied.where(F.col("tied") >= 2).select(*key, "edits", "tied", "chosen", "runner_up")
 
 
-def match_details(tiered: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For each fuzzy match: measured edits, relative score and the next-best edit count."""
+def match_details(pairs: DataFrame) -> DataFrame:
+    """For each fuzzy match: measured edits, relative score and the next-best edit count.
+
+    ``pairs`` holds all candidates of the keys without an exact match.  The two
+    closest of each key are its match and the runner-up.
+    """
     key = ["Input_CountryCode", "normalized_city"]
-    fuzzy = tiered.where(F.col("distance_percent") > 0)
-    others = (
-        pairs.alias("p")
-        .join(fuzzy.select(*key, F.col("normalized_geo_city").alias("chosen")), key)
-        .where(F.col("p.normalized_geo_city") != F.col("chosen"))
-        .groupBy(*key)
-        .agg(F.min("edits").alias("next_edits"))
+    ranked = top_k_candidates(pairs, 2)
+    best = F.col("rank") == 1
+    out = ranked.groupBy(*key).agg(
+        F.max(F.when(best, F.col("normalized_geo_city"))).alias("normalized_geo_city"),
+        F.max(F.when(best, F.col("tier"))).alias("distance_percent"),
+        F.max(F.when(best, F.col("edits"))).alias("edits"),
+        F.max(F.when(~best, F.col("edits"))).alias("next_edits"),
     )
-    edits = F.levenshtein("normalized_city", "normalized_geo_city")
-    out = fuzzy.join(others, key, "left").withColumn("edits", edits)
     return out.select(
-        *key,
-        "normalized_geo_city",
-        "distance_percent",
-        "edits",
-        (F.col("edits") * 100.0 / F.length("normalized_city")).alias("score"),
-        F.col("next_edits").cast("int").alias("next_edits"),
+        *key, "normalized_geo_city", "distance_percent", "edits", (F.col("edits") * 100.0 / F.length("normalized_city")).alias("score"), "next_edits"
     )

@@ -61,7 +61,7 @@ def _tiered(spark: SparkSession, d: str) -> DataFrame:
 
 def _candidate_pairs(spark: SparkSession, d: str) -> DataFrame:
     p = _prepared(spark, d)
-    return similarity.candidate_pairs(p.residue(), p.gaz_keys)
+    return pipeline.materialise(similarity.candidate_pairs(p.residue(), p.gaz_keys))
 
 
 def _report(spark: SparkSession, d: str) -> DataFrame:
@@ -195,9 +195,7 @@ def ambiguous_matches(spark: SparkSession, d: str) -> DataFrame:
 
 def match_details(spark: SparkSession, d: str) -> DataFrame:
     """Measured distance and next-best margin behind every fuzzy match."""
-    p = _prepared(spark, d)
-    pairs = similarity.candidate_pairs(p.residue(), p.gaz_keys)
-    return similarity.match_details(pipeline.match(p), pairs)
+    return similarity.match_details(_candidate_pairs(spark, d))
 
 
 def tiered_match(spark: SparkSession, d: str) -> DataFrame:
@@ -253,7 +251,7 @@ def stage_sample(spark: SparkSession, d: str) -> DataFrame:
 def tier_counts_report(spark: SparkSession, d: str) -> DataFrame:
     """Report rows and delivered records per tier, unmatched included."""
     p = _prepared(spark, d, count_records=True)
-    return quality.tier_counts_report(report.match_report(p.cleaned, pipeline.match(p)), p.pair_records())
+    return quality.tier_counts_report(report.match_report(p.cleaned, pipeline.match(p)))
 
 
 # ---------------------------------------------------------------- distances on reviews
@@ -284,7 +282,7 @@ def country_match_rates(spark: SparkSession, d: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, d: str) -> DataFrame:
     """Per matched key: distinct raw spellings and records that reached it."""
     p = _prepared(spark, d, count_records=True)
-    return profile.spelling_variants(p.cleaned.drop("records", "rows"), pipeline.match(p), p.pair_records())
+    return profile.spelling_variants(p.cleaned, pipeline.match(p))
 
 
 def blank_names_report(spark: SparkSession, d: str) -> DataFrame:
@@ -326,14 +324,14 @@ def gazetteer_coverage(spark: SparkSession, d: str) -> DataFrame:
     p = _prepared(spark, d, count_records=True)
     tiered = pipeline.match(p)
     rep = report.match_report(p.cleaned, tiered)
-    return profile.gazetteer_coverage(p.gaz_keys, tiered, rep, p.pair_records())
+    return profile.gazetteer_coverage(p.gaz_keys, tiered, rep)
 
 
 def unmatched_top_names(spark: SparkSession, d: str) -> DataFrame:
     """The ten most frequent unmatched names per typed country."""
     p = _prepared(spark, d, count_records=True)
     attached = report.attach_matches(p.cleaned, pipeline.match(p))
-    return profile.unmatched_top_names(attached, p.pair_records(), 10)
+    return profile.unmatched_top_names(attached, 10)
 
 
 # ---------------------------------------------------------------- sketches
@@ -351,9 +349,7 @@ def approx_unmatched_heavy_hitters(spark: SparkSession, d: str) -> DataFrame:
     """Unmatched names carried by at least one in a thousand records."""
     p = _prepared(spark, d, count_records=True)
     attached = report.attach_matches(p.cleaned, pipeline.match(p))
-    pairs = p.pair_records()
-    total = pairs.select(F.sum("records")).scalar()
-    return approx.unmatched_heavy_hitters(attached, pairs, total)
+    return approx.unmatched_heavy_hitters(attached, p.cleaned.select(F.sum("records")).scalar())
 
 
 # ---------------------------------------------------------------- review
@@ -386,11 +382,9 @@ def reconcile_records(spark: SparkSession, d: str) -> DataFrame:
 def quarantine_records(spark: SparkSession, d: str) -> DataFrame:
     """Each record's first quarantine reason; valid and quarantined records land in two tables."""
     checked = records.quarantine_reasons(tables.place_records(spark, d), tables.country_codes(spark, d, "fips_code"))
-    base = new_work_path(spark, "quarantine")
-    records.write_quarantine(checked, f"{base}/valid", f"{base}/quarantined")
-    valid = spark.read.parquet(f"{base}/valid").select("record_id", F.lit(None).cast("string").alias("reason"))
-    held = spark.read.parquet(f"{base}/quarantined").select("record_id", "reason")
-    return valid.unionByName(held)
+    path = new_work_path(spark, "quarantine")
+    records.write_quarantine(checked, path)
+    return spark.read.parquet(path).select("record_id", "reason")
 
 
 def reconcile_code_mapped(spark: SparkSession, d: str) -> DataFrame:
@@ -410,8 +404,7 @@ def write_report_partitioned(spark: SparkSession, d: str) -> DataFrame:
     """The report written as one folder per tier (unmatched included), read back."""
     path = new_work_path(spark, "report-by-tier")
     delimited.write_report_partitioned(_report(spark, d), path)
-    back = delimited.read_delimited(spark, path, delimited.REPORT_DIALECT)
-    return back.select(*report.REPORT_COLUMNS[:-1], F.col("distance_percent").cast("int").alias("distance_percent"))
+    return delimited.read_report_partitioned(spark, path)
 
 
 def reconcile_traced(spark: SparkSession, d: str) -> DataFrame:
@@ -424,7 +417,7 @@ def reconcile_traced(spark: SparkSession, d: str) -> DataFrame:
 def tier_snapshots(spark: SparkSession, d: str) -> DataFrame:
     """Per fuzzy tier, every input key as matched-so-far or missing, written per tier and status."""
     p = _prepared(spark, d)
-    return job.tier_snapshots(p, pipeline.materialise(pipeline.match(p)), new_work_path(spark, "tier-snapshots"))
+    return job.tier_snapshots(p, pipeline.match(p), new_work_path(spark, "tier-snapshots"))
 
 
 def reconcile_incremental(spark: SparkSession, d: str) -> DataFrame:

@@ -26,7 +26,7 @@ from toponym.functions.distance import DEFAULT_TIERS
 from toponym.functions.normalize import NOISE_WORDS, normalize_name
 from toponym.operators import cascade, clean, exact
 from toponym.operators.similarity import DEFAULT_CHUNK
-from toponym.session import shared_dir
+from toponym.session import materialise
 
 
 @dataclass(frozen=True)
@@ -63,12 +63,6 @@ class Prepared:
         )
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared folder and return the checkpointed frame."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def prepare_gazetteer(
     gazetteer: DataFrame,
     country: str = "cc_fips",
@@ -108,5 +102,5 @@ def prepare(
 def match(
     prepared: Prepared, tiers: Sequence[int] = DEFAULT_TIERS, chunk: int = DEFAULT_CHUNK
 ) -> DataFrame:
-    """The tiered matches of the prepared keys (lazy)."""
-    return cascade.tiered_match(prepared.keys, prepared.gaz_keys, tiers, chunk)
+    """The tiered matches of the prepared keys, materialised: checks and reports read them, too."""
+    return materialise(cascade.tiered_match(prepared.keys, prepared.gaz_keys, tiers, chunk))
