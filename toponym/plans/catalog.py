@@ -14,7 +14,7 @@ from toponym.functions import normalize as N
 from toponym.functions.distance import DEFAULT_TIERS, edit_distance as _levenshtein
 from toponym.functions.distance import relative_distance as _relative
 from toponym.operators import approx, cascade, clean, clusters, exact, minhash, profile, quality, report, review, similarity
-from toponym.plans import incremental, job, pipeline, records
+from toponym.plans import gazetteer, incremental, job, pipeline, records
 from toponym.session import new_work_path
 from toponym.sources import delimited, tables
 
@@ -444,3 +444,32 @@ def source_match_rates(spark: SparkSession, d: str) -> DataFrame:
     """Per source feed and tier: distinct records and their share of the feed."""
     recs = tables.place_records(spark, d, "record_id", "source", "country_code", "city")
     return profile.source_match_rates(recs, _report(spark, d))
+
+
+# ---------------------------------------------------------------- gazetteer jobs
+def prepare_gazetteer(spark: SparkSession, d: str) -> DataFrame:
+    """Each gazetteer entry per country, with the reason why it can't match; usable and other entries land in two tables."""
+    checked = gazetteer.check_gazetteer(tables.gazetteer(spark, d), tables.country_codes(spark, d, "fips_code"))
+    path = new_work_path(spark, "gazetteer")
+    records.write_quarantine(checked, path)
+    return spark.read.parquet(path).select("name_id", "country_code", "normalized_geo_city", "reason")
+
+
+def reconcile_noise_words(spark: SparkSession, d: str) -> DataFrame:
+    """The report with ``Avenue`` and ``avenue`` as noise words, next to that with the standard list."""
+    return gazetteer.word_list_report(_records(spark, d), _gazetteer(spark, d), ("Avenue", "avenue"))
+
+
+def suggest_noise_words(spark: SparkSession, d: str) -> DataFrame:
+    """Words that keep typed names from matching."""
+    return gazetteer.suggest_noise_words(_prepared(spark, d, count_records=True))
+
+
+def resolve_places(spark: SparkSession, d: str) -> DataFrame:
+    """Every delivered record with the id and approved name of its place."""
+    return gazetteer.resolve_places(_full_records(spark, d), tables.gazetteer(spark, d))
+
+
+def reconcile_reviewed(spark: SparkSession, d: str) -> DataFrame:
+    """The report with reviewers' verdicts applied."""
+    return gazetteer.reviewed_report(_records(spark, d), _gazetteer(spark, d), tables.match_reviews(spark, d))
