@@ -92,6 +92,13 @@ def test_empty_table_and_repeated_rows(spark):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in result) == [(1, 2, 1), (1, 2, 1), (2, 2, 1)]
 
 
+def test_id_with_several_texts(spark):
+    """Documents that are similar to any text of an id are in its component."""
+    text = {k: " ".join(f"{k}{n}" for n in range(60)) for k in "abc"}
+    rows = [(1, text["a"]), (1, text["b"]), (2, text["a"] + " x"), (3, text["b"] + " x"), (4, text["c"])]
+    assert {k: c for k, (_, c) in found(spark, rows).items()} == {1: 1, 2: 1, 3: 1, 4: 4}
+
+
 def test_equals_brute_force_on_tables(spark, data_root):
     documents = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")).select("doc_id", "text")
     rows = [tuple(r) for r in documents.collect()]

@@ -38,7 +38,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toponym.llm.tables import saved, summed
+from toponym.llm.tables import saved, sent_if_small, summed
 from toponym.llm.words import Words, mix, slices
 from toponym.operators.components import connected_components
 
@@ -103,6 +103,11 @@ def _signatures(shingles: np.ndarray, rarity: np.ndarray, percent: int) -> np.nd
     return np.unique(np.concatenate(out)).view(np.int64)
 
 
+def _name(shingles: np.ndarray) -> int | None:
+    """A hash of the whole set; None for the empty one."""
+    return int(mix(mix(shingles).sum(keepdims=True) + _U(len(shingles))).view(np.int64)[0]) if len(shingles) else None
+
+
 def _sketch(shingles: np.ndarray) -> bytes:
     """Parity of the shingles per hash value, over at least as many values as there are shingles."""
     bits = max(64, 1 << (len(shingles) - 1).bit_length())
@@ -132,7 +137,7 @@ def _mark(documents: DataFrame, rarity: np.ndarray, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch[0].slice(first, end - first),
                     "n": np.diff(at),
-                    "set": [int(mix(x.sum(keepdims=True) + _U(len(x))).view(np.int64)[0]) if len(x) else None for x in map(mix, rows)],
+                    "set": [_name(x) for x in rows],
                     "sketch": [_sketch(x) if len(x) else None for x in rows],
                     "signatures": pa.array([_signatures(x, sent.value, percent) for x in rows], pa.list_(pa.int64())),
                 })
@@ -147,10 +152,16 @@ def _groups(marks: DataFrame) -> DataFrame:
     return rows.join(leads.drop("last"), "signature").select("lead", "set").distinct()
 
 
-def _units(groups: DataFrame, classes: DataFrame) -> DataFrame:
+def _large_groups(groups: DataFrame) -> DataFrame:
+    """Groups of more than ``BLOCK`` classes, with the number of ``blocks`` to cut them into."""
+    sizes = groups.groupBy("lead").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    return sent_if_small(saved(sizes.where("blocks > 1"), "large"))
+
+
+def _units(groups: DataFrame, large: DataFrame, classes: DataFrame) -> DataFrame:
     """The groups' classes with their columns, dealt to pairs of blocks (``i`` up to ``j``)."""
-    blocks = groups.groupBy("lead").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    rows = groups.join(blocks, "lead").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
+    rows = groups.join(large, "lead", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.select("lead", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "set")
     return rows.join(classes.select("set", "component", "n", "sketch"), "set")
@@ -250,10 +261,12 @@ def _links(documents: DataFrame, classes: DataFrame, pairs: DataFrame, percent:
             for first, end, words in slices(batch[1], lower=True):
                 sets, at = shingle_sets(words)
                 shingles = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(sets.view(np.int64)))
-                yield pa.RecordBatch.from_pydict({"first": batch[0].slice(first, end - first), "shingles": shingles})
+                names = [_name(sets[a:b]) for a, b in pairwise(at)]
+                yield pa.RecordBatch.from_pydict({"first": batch[0].slice(first, end - first), "set": pa.array(names, pa.int64()), "shingles": shingles})
 
-    sets = texts.select("doc_id", "text").mapInArrow(read, "first long, shingles array<long>")
-    sets = saved(wanted.join(sets, "first").dropDuplicates(["set"]), "sets")
+    sets = texts.select("doc_id", "text").mapInArrow(read, "first long, set long, shingles array<long>")
+    # An id that stands for several texts brings sets that were not asked for.
+    sets = saved(wanted.join(sets, ["first", "set"]).dropDuplicates(["set"]), "sets")
     side = lambda c: sets.select(F.col("set").alias(c), F.col("first").alias(f"doc_{c}"), F.col("shingles").alias(f"in_{c}"))
     both = F.size(F.array_intersect("in_a", "in_b"))
     similar = 100 * both >= percent * (F.size("in_a") + F.size("in_b") - both)
@@ -271,12 +284,13 @@ def jaccard_components(documents: DataFrame, doc_id: str = "doc_id", text: str =
         marks.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "classes"
     )
     groups = saved(_groups(marks), "groups")
+    large = _large_groups(groups)
     alone = classes.withColumn("component", F.col("first"))
-    pairs = saved(_candidates(_units(groups, alone), percent, spanning=True), "pairs")
+    pairs = saved(_candidates(_units(groups, large, alone), percent, spanning=True), "pairs")
     links = saved(_links(documents, classes, pairs, percent), "links")
     parts = connected_components(links, "doc_a", "doc_b").withColumnRenamed("node", "first")
     joined = saved(classes.join(parts, "first", "left").withColumn("component", F.coalesce("component", "first")), "joined")
-    pairs = saved(_candidates(_units(groups, joined), percent, spanning=False), "pairs")
+    pairs = saved(_candidates(_units(groups, large, joined), percent, spanning=False), "pairs")
     if pairs.limit(1).count():
         links = links.unionByName(_links(documents, classes, pairs, percent))
         parts = connected_components(links, "doc_a", "doc_b").withColumnRenamed("node", "first")

@@ -76,7 +76,7 @@ def with_features(findings: DataFrame, known_words: DataFrame) -> DataFrame:
     flag = lambda c: c.cast("double")
     return findings.join(covered, "finding", "left").select(
         *findings.columns,
-        F.least(F.length(finding), F.lit(200)).cast("double").alias("length"),
+        F.length(finding).cast("double").alias("length"),
         _share(finding, _CHANGES).alias("changes"),
         (F.size(F.array_distinct(F.split(finding, ""))) / F.length(finding)).alias("distinct"),
         _share(finding, "[0-9]").alias("digits"),
