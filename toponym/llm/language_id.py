@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toponym.llm.calibration import fit_temperature, softmax
-from toponym.llm.tables import summed
+from toponym.llm.tables import hash_share, saved, sent_if_small, summed
 from toponym.llm.words import slices
 
 FEATURES = 1 << 15
@@ -119,9 +119,12 @@ def train_language_model(documents: DataFrame, doc_id: str = "doc_id", text: str
     found = summed(known.select("text"), FEATURES + 1, add)
     idf = np.log((1 + found[-1]) / (1 + found[:-1])) + 1
 
+    # Thinned by a hash first, so that a common language's rows don't all meet to be ranked.
+    listed = documents.select(F.col(doc_id).alias("doc_id"), F.col(lang).cast("string").alias("lang")).dropna()
+    sizes = sent_if_small(saved(listed.groupBy("lang").count(), "languages"))
+    listed = listed.join(sizes, "lang").where(hash_share("doc_id") * F.col("count") < 2 * ROWS_PER_LANGUAGE)
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = known.select("doc_id", "lang").withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= ROWS_PER_LANGUAGE)
-    sample = sample.select("doc_id", "lang").distinct()
+    sample = listed.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= ROWS_PER_LANGUAGE).select("doc_id", "lang").distinct()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toponym.llm.calibration import fit_temperature, softmax
-from toponym.llm.tables import summed
+from toponym.llm.tables import hash_share, summed
 from toponym.llm.words import TERMS_AND_SIGNS, Words, mix, slices
 
 BINS = 1 << 13
@@ -120,7 +120,9 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, doc_id: str = "
     """Word vectors from all ``documents``, and a network fitted on ``labels`` (``doc_id`` and 0 or 1)."""
     vectors = word_vectors(documents, text)
     known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label")).dropna().groupBy("doc_id").agg(F.min("label").alias("label"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_ROWS)
+    # Thinned by a hash first, so that not all labels are sorted for the limit.
+    thinned = known.where(hash_share("doc_id") * known.count() < 2 * MAX_ROWS)
+    sample = thinned.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_ROWS)
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toponym.session import new_work_path
@@ -73,3 +73,12 @@ def without_documents(documents: DataFrame, ids: DataFrame, doc_id: str = "doc_i
     """``documents`` less those whose id is in ``ids`` (one column)."""
     gone = saved(ids.toDF("_gone").distinct(), "gone")
     return documents.join(sent_if_small(gone), documents[doc_id] == gone["_gone"], "left_anti")
+
+
+def hash_share(key: str) -> Column:
+    """A number from 0 up to 1 per value of ``key``, spread evenly and the same in every run.
+
+    Rows below a share of ``n / count`` are a sample of about ``n`` rows, picked
+    without moving the others.
+    """
+    return F.pmod(F.xxhash64(key), F.lit(1 << 40)) / F.lit(float(1 << 40))
