@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toponym.llm.tables import saved, sent_if_small, summed
-from toponym.llm.words import Words, mix, slices
+from toponym.llm.words import Words, mix, powers, slices
 from toponym.operators.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -63,8 +63,12 @@ def shingle_sets(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, n
     row = words.row[at]
     short = np.flatnonzero((words.counts > 0) & (words.counts < size))
     if len(short):
-        whole = [mix(np.cumsum(words.hashes[words.first[r] : words.first[r + 1]] * _U(0x2545F4914F6CDD1D) ** np.arange(1, words.counts[r] + 1, dtype=_U))[-1:]) for r in short]
-        row, h = np.append(row, short), np.append(h, np.concatenate(whole))
+        # The sequence's hash: each word's, multiplied by a power that depends on its place.
+        inside = np.flatnonzero(np.isin(words.row, short))
+        place = inside - words.first[words.row[inside]]
+        begins = np.append(0, np.cumsum(words.counts[short])[:-1])
+        whole = np.add.reduceat(words.hashes[inside] * powers(size + 1)[1][place + 1], begins)
+        row, h = np.append(row, short), np.append(h, mix(whole))
     order = np.lexsort((h, row))
     row, h = row[order], h[order]
     new = np.ones(len(h), bool)

@@ -34,6 +34,7 @@ DICTIONARY_WORDS = 20_000
 NEAR = 48
 
 _SECRET_NAMES = "pass(?:word|wd|phrase)?|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth|bearer"
+_HARMLESS_NAMES = "commit|revision|sha-?[0-9]*|md5|checksum|digest|hash|uuid|guid|id|order|invoice|isbn|version|build|file|card|phone|see"
 _LONG = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{16,}+"
 _ASSIGNED = rf"(?i)(?:{_SECRET_NAMES})[\"']?\s{{0,4}}[=:]\s{{0,4}}[\"']?([^\s\"']{{6,}})"
 _CHANGES = "(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Za-z])|(?<=[0-9])(?=[^0-9])|(?<=[^A-Za-z0-9])(?=[A-Za-z0-9])"
@@ -90,7 +91,7 @@ def with_features(findings: DataFrame, known_words: DataFrame) -> DataFrame:
         flag(before.rlike(r"[=:]\s*[\"']?$")).alias("assigned"),
         flag(before.rlike("[\"']$")).alias("quoted"),
         flag(before.rlike(rf"(?i)(?:{_SECRET_NAMES})\W*$")).alias("near_secret"),
-        flag(before.rlike(r"(?i)\b(?:commit|revision|sha-?[0-9]*|md5|checksum|digest|hash|uuid|guid|id|order|invoice|isbn|version|build|file|card|phone|see)\W*$")).alias("near_harmless"),
+        flag(before.rlike(rf"(?i)\b(?:{_HARMLESS_NAMES})\W*$")).alias("near_harmless"),
     )
 
 
@@ -102,12 +103,41 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     """
     key = F.sha2(F.concat(F.lit("example"), F.col("id").cast("string")), 512)
     letters = F.translate(F.base64(F.unhex(key)), "+/=\r\n", "xYz")
-    pick = lambda salt, *options: F.element_at(F.array(*(x if isinstance(x, Column) else F.lit(x) for x in options)), (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(options))) + 1).cast("int"))
-    secret = pick(1, F.left(key, F.lit(40)), F.left(key, F.lit(32)), F.left(letters, F.lit(40)), F.left(letters, F.lit(24)), F.concat(F.lit("AKIA"), F.upper(F.left(letters, F.lit(16)))), F.concat(F.lit("ghp_"), F.left(letters, F.lit(36))), F.left(letters, F.lit(12)))
-    named = F.concat(pick(2, "the ", "use ", "\n", "export ", "", "// "), pick(3, "token", "TOKEN", "api_key", "secret", "password", "access_key", "auth_token", "Bearer"), pick(4, " = \"", ": \"", "=", ": ", " = '"))
-    number = F.regexp_replace(key, "[a-f]", "")
-    harmless = pick(5, F.left(key, F.lit(40)), F.left(key, F.lit(64)), F.left(number, F.lit(16)), F.left(number, F.lit(20)), F.regexp_replace(F.left(key, F.lit(32)), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"), F.concat(F.lit("/articles/archive/"), F.left(number, F.lit(6)), F.lit("/index")), F.concat(F.lit("report_final_version_"), F.left(number, F.lit(3))), F.concat(F.lit("2024-05-"), F.left(number, F.lit(2)), F.lit("/section-"), F.left(number, F.lit(2))))
-    plain = pick(6, "commit ", "sha256: ", "checksum = ", "see ", "the order ", "id: ", "and ", "of ", "https://example.com/", "file ", "words then ", "md5=\"")
+    digits = F.regexp_replace(key, "[a-f]", "")
+
+    def pick(salt: int, *options: Column | str) -> Column:
+        listed = F.array(*(x if isinstance(x, Column) else F.lit(x) for x in options))
+        return F.element_at(listed, (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(options))) + 1).cast("int"))
+
+    secret = pick(
+        1,
+        F.left(key, F.lit(40)),
+        F.left(key, F.lit(32)),
+        F.left(letters, F.lit(40)),
+        F.left(letters, F.lit(24)),
+        F.left(letters, F.lit(12)),
+        F.concat(F.lit("AKIA"), F.upper(F.left(letters, F.lit(16)))),
+        F.concat(F.lit("ghp_"), F.left(letters, F.lit(36))),
+    )
+    named = F.concat(
+        pick(2, "the ", "use ", "\n", "export ", "", "// "),
+        pick(3, "token", "TOKEN", "api_key", "secret", "password", "access_key", "auth_token", "Bearer"),
+        pick(4, ' = "', ': "', "=", ": ", " = '"),
+    )
+    harmless = pick(
+        5,
+        F.left(key, F.lit(40)),
+        F.left(key, F.lit(64)),
+        F.left(digits, F.lit(16)),
+        F.left(digits, F.lit(20)),
+        F.regexp_replace(F.left(key, F.lit(32)), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"),
+        F.concat(F.lit("/articles/archive/"), F.left(digits, F.lit(6)), F.lit("/index")),
+        F.concat(F.lit("report_final_version_"), F.left(digits, F.lit(3))),
+        F.concat(F.lit("2024-05-"), F.left(digits, F.lit(2)), F.lit("/section-"), F.left(digits, F.lit(2))),
+    )
+    plain = pick(
+        6, "commit ", "sha256: ", "checksum = ", "see ", "the order ", "id: ", "and ", "of ", "https://example.com/", "file ", "words then ", 'md5="'
+    )
     is_secret = F.col("id") % 2 == 0
     return spark.range(rows).select(
         F.when(is_secret, secret).otherwise(harmless).alias("finding"),
