@@ -9,8 +9,9 @@ and the words next to it.  It learns from labelled findings; ``example_findings`
 makes a set of them for those who have none of their own.
 
 Candidate search, features and scoring are Spark SQL and Spark ML, without Python
-on the executors.  A text's repeated candidates count as one finding, placed
-where it first occurs.  Null and empty texts have none; repeated rows are
+on the executors.  Every occurrence of a candidate is judged by the words next to
+it; equal candidates of a text are one finding, with the highest score of them
+and the place of that one.  Null and empty texts have none; repeated rows are
 scanned each, and an empty table gives an empty result.
 """
 
@@ -45,18 +46,30 @@ FEATURES = (
 )
 
 
+def _occurrences(pattern: str, group: int) -> Column:
+    """Every match of ``pattern`` in ``text``: the ``group`` that ends it and its last character's place."""
+    text = F.col("text")
+    parts = F.zip_with(F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, match: F.length(gap) + F.coalesce(F.length(match), F.lit(0)))
+    last = lambda done: F.coalesce(F.get(done, F.size(done) - 1), F.lit(0))
+    ends = F.aggregate(parts, F.array().cast("array<int>"), lambda done, part: F.concat(done, F.array(last(done) + part)))
+    # The text after the last match gives one end more than there are matches.
+    return F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), ends, lambda value, end: F.struct(value.alias("finding"), end.alias("end")))
+
+
 def candidates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
-    """Per document and distinct candidate: its place and the text around it."""
-    source = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"), F.col(path).cast("string").alias("path"))
-    both = F.array_union(F.regexp_extract_all("text", F.lit(_LONG), F.lit(0)), F.regexp_extract_all("text", F.lit(_ASSIGNED), F.lit(1)))
-    place = lambda c: F.position(c, F.col("text"))
+    """Per occurrence of a candidate: its place, the text around it, and a number of its own for the ``row`` it is in."""
+    source = documents.select(
+        F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"), F.col(path).cast("string").alias("path")
+    )
+    at = lambda c: c["end"] - F.length(c["finding"]) + 1
     around = lambda c: F.struct(
-        c.alias("finding"),
-        place(c).cast("long").alias("at"),
-        F.substring("text", F.greatest(F.lit(1), place(c) - NEAR), F.least(F.lit(NEAR), place(c) - 1)).alias("before"),
-        F.substring("text", place(c) + F.length(c), F.lit(NEAR)).alias("after"),
+        c["finding"].alias("finding"),
+        at(c).cast("long").alias("at"),
+        F.substring("text", F.greatest(F.lit(1), at(c) - NEAR), F.least(F.lit(NEAR), at(c) - 1)).alias("before"),
+        F.substring("text", c["end"] + 1, F.lit(NEAR)).alias("after"),
     )
-    return source.select("doc_id", "path", F.explode(F.transform(both, around)).alias("c")).select("doc_id", "path", "c.*")
+    found = F.filter(F.concat(_occurrences(_LONG, 0), _occurrences(_ASSIGNED, 1)), lambda c: c["finding"].isNotNull())
+    return source.select("row", "doc_id", "path", F.explode(F.transform(found, around)).alias("c")).select("row", "doc_id", "path", "c.*")
 
 
 def dictionary(documents: DataFrame, text: str = "text", words: int = DICTIONARY_WORDS) -> DataFrame:
@@ -162,8 +175,9 @@ def scan_secrets(
     known_words = saved(dictionary(documents, text), "dictionary")
     model = train_forest(example_findings(documents.sparkSession) if labelled is None else labelled, known_words)
     found = with_features(saved(candidates(documents, doc_id, text, path), "candidates"), known_words)
-    score = vector_to_array("probability")[1]
-    return model.transform(found).select("doc_id", "finding", "at", score.alias("score"), (score >= MIN_SCORE).alias("is_secret"))
+    scored = model.transform(found).select("row", "doc_id", "finding", F.struct(vector_to_array("probability")[1].alias("score"), (-F.col("at")).alias("first")).alias("each"))
+    best = scored.groupBy("row", "finding").agg(F.first("doc_id").alias("doc_id"), F.max("each").alias("best"))
+    return best.select("doc_id", "finding", (-F.col("best.first")).alias("at"), "best.score", (F.col("best.score") >= MIN_SCORE).alias("is_secret"))
 
 
 def redact_secrets(documents: DataFrame, found: DataFrame, doc_id: str = "doc_id", text: str = "text", mark: str = "[SECRET]") -> DataFrame:
