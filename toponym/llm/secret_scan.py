@@ -1,11 +1,12 @@
 """Find credentials in documents, with a random forest that removes false findings.
 
-Candidates are long runs of letters, digits and ``_ + / = -`` that hold a digit,
-and values assigned to a name such as ``password``.  Most are harmless: hashes,
-identifiers, file names, numbers.  A random forest tells them apart by the
-candidate's length, its characters and the changes between their classes, the
-share of it that common words of the documents cover, the path of the document,
-and the words next to it.  It learns from labelled findings; ``example_findings``
+Candidates are long runs of letters, digits and ``_ + / = -`` that hold a digit or
+begin as the keys of a known service do, values assigned to a name such as
+``password``, and passwords in addresses.  Most are harmless: hashes, identifiers,
+file names, numbers.  A random forest tells them apart by the candidate's length,
+its characters and the changes between their classes, its beginning, the share of
+it that common words of the documents cover, the path of the document, and the
+words next to it.  It learns from labelled findings; ``example_findings``
 makes a set of them for those who have none of their own.
 
 Candidate search, features and scoring are Spark SQL and Spark ML, without Python
@@ -34,15 +35,21 @@ DICTIONARY_WORDS = 20_000
 # Characters looked at before and after a candidate.
 NEAR = 48
 
-_SECRET_NAMES = "pass(?:word|wd|phrase)?|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth|bearer"
+_SECRET_NAMES = "pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|auth|bearer"
 _HARMLESS_NAMES = "commit|revision|sha-?[0-9]*|md5|checksum|digest|hash|uuid|guid|id|order|invoice|isbn|version|build|file|card|phone|see"
-_LONG = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{16,}+"
+# How keys of widely used services begin.
+_KEY_FORMS = "(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[oprsu]_[A-Za-z0-9]{30}|github_pat_|glpat-|xox[abeprs]-|[rs]k_(?:live|test)_|AIza[A-Za-z0-9_-]{35}"
+_LONG = rf"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9]|{_KEY_FORMS})[A-Za-z0-9_+/=-]{{16,}}+"
 _ASSIGNED = rf"(?i)(?:{_SECRET_NAMES})[\"']?\s{{0,4}}[=:]\s{{0,4}}[\"']?([^\s\"']{{6,}})"
+# The password of an address such as postgres://user:password@host.
+_USER = r"://[^\s/:@\"'<>]*:"
+_IN_ADDRESS = rf"{_USER}([^\s/@\"'<>]+)(?=@)"
 _CHANGES = "(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Za-z])|(?<=[0-9])(?=[^0-9])|(?<=[^A-Za-z0-9])(?=[A-Za-z0-9])"
 
 FEATURES = (
     "length", "changes", "distinct", "digits", "upper", "lower", "beyond_hex", "slashes", "dictionary",
     "in_address", "in_test_path", "assigned", "quoted", "near_secret", "near_harmless",
+    "key_form", "after_user",
 )
 
 
@@ -68,7 +75,7 @@ def candidates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.substring("text", F.greatest(F.lit(1), at(c) - NEAR), F.least(F.lit(NEAR), at(c) - 1)).alias("before"),
         F.substring("text", c["end"] + 1, F.lit(NEAR)).alias("after"),
     )
-    found = F.filter(F.concat(_occurrences(_LONG, 0), _occurrences(_ASSIGNED, 1)), lambda c: c["finding"].isNotNull())
+    found = F.filter(F.concat(_occurrences(_LONG, 0), _occurrences(_ASSIGNED, 1), _occurrences(_IN_ADDRESS, 1)), lambda c: c["finding"].isNotNull())
     return source.select("row", "doc_id", "path", F.explode(F.transform(found, around)).alias("c")).select("row", "doc_id", "path", "c.*")
 
 
@@ -105,13 +112,16 @@ def with_features(findings: DataFrame, known_words: DataFrame) -> DataFrame:
         flag(before.rlike("[\"']$")).alias("quoted"),
         flag(before.rlike(rf"(?i)(?:{_SECRET_NAMES})\W*$")).alias("near_secret"),
         flag(before.rlike(rf"(?i)\b(?:{_HARMLESS_NAMES})\W*$")).alias("near_harmless"),
+        flag(finding.rlike(f"^(?:{_KEY_FORMS})")).alias("key_form"),
+        flag(before.rlike(f"{_USER}$") & F.coalesce(F.col("after").startswith("@"), F.lit(False))).alias("after_user"),
     )
 
 
 def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     """Made-up labelled findings: ``finding``, ``before``, ``after``, ``path`` and ``is_secret``.
 
-    Half are credentials in usual forms; the others are hashes, identifiers,
+    Half are credentials in usual forms: most follow a name, others are keys that
+    stand alone or passwords in addresses.  The other half are hashes, identifiers,
     numbers, addresses and names that look like them.  No value is real.
     """
     key = F.sha2(F.concat(F.lit("example"), F.col("id").cast("string")), 512)
@@ -122,6 +132,16 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         listed = F.array(*(x if isinstance(x, Column) else F.lit(x) for x in options))
         return F.element_at(listed, (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(options))) + 1).cast("int"))
 
+    access_key = F.concat(F.lit("AKIA"), F.upper(F.left(letters, F.lit(16))))
+    known = pick(
+        8,
+        access_key,
+        F.concat(F.lit("ghp_"), F.left(letters, F.lit(36))),
+        F.concat(F.lit("glpat-"), F.left(letters, F.lit(20))),
+        F.concat(F.lit("xoxb-"), F.left(digits, F.lit(12)), F.lit("-"), F.left(letters, F.lit(24))),
+        F.concat(F.lit("sk_live_"), F.left(letters, F.lit(24))),
+    )
+    password = pick(9, F.left(letters, F.lit(8)), F.left(letters, F.lit(16)), F.lower(F.left(letters, F.lit(6))), F.concat(F.lit("winter"), F.left(digits, F.lit(4))), F.lit("letmein"))
     secret = pick(
         1,
         F.left(key, F.lit(40)),
@@ -129,12 +149,12 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         F.left(letters, F.lit(40)),
         F.left(letters, F.lit(24)),
         F.left(letters, F.lit(12)),
-        F.concat(F.lit("AKIA"), F.upper(F.left(letters, F.lit(16)))),
+        access_key,
         F.concat(F.lit("ghp_"), F.left(letters, F.lit(36))),
     )
     named = F.concat(
         pick(2, "the ", "use ", "\n", "export ", "", "// "),
-        pick(3, "token", "TOKEN", "api_key", "secret", "password", "access_key", "auth_token", "Bearer"),
+        pick(3, "token", "TOKEN", "api_key", "secret", "password", "pwd", "access_key", "auth_token", "Bearer"),
         pick(4, ' = "', ': "', "=", ": ", " = '"),
     )
     harmless = pick(
@@ -149,13 +169,16 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         F.concat(F.lit("2024-05-"), F.left(digits, F.lit(2)), F.lit("/section-"), F.left(digits, F.lit(2))),
     )
     plain = pick(
-        6, "commit ", "sha256: ", "checksum = ", "see ", "the order ", "id: ", "and ", "of ", "https://example.com/", "file ", "words then ", 'md5="'
+        6, "commit ", "sha256: ", "checksum = ", "see ", "the order ", "id: ", "and ", "of ", "https://example.com/", "https://example.com:", "file ", "words then ", 'md5="'
     )
-    is_secret = F.col("id") % 2 == 0
+    alone = pick(10, "", "", "the key ", "use ", "see ", "and ", "- ", "id: ", "words then ", "\n")
+    address = F.concat(pick(11, "postgres", "mysql", "redis", "https", "amqp", "mongodb+srv"), F.lit("://"), pick(12, "user", "admin", "app", ""), F.lit(":"))
+    is_secret, place = F.col("id") % 2 == 0, pick(13, "named", "named", "named", "alone", "address")
+    by_place = lambda named, alone, address: F.when(place == "alone", alone).when(place == "address", address).otherwise(named)
     return spark.range(rows).select(
-        F.when(is_secret, secret).otherwise(harmless).alias("finding"),
-        F.when(is_secret, named).otherwise(plain).alias("before"),
-        F.lit("").alias("after"),
+        F.when(is_secret, by_place(secret, known, password)).otherwise(harmless).alias("finding"),
+        F.when(is_secret, by_place(named, alone, address)).otherwise(plain).alias("before"),
+        F.when(is_secret & (place == "address"), "@db.example.com/main").otherwise("").alias("after"),
         pick(7, "src/app", "docs", "src0", "notes", "tests/data").alias("path"),
         is_secret.cast("double").alias("is_secret"),
     )
