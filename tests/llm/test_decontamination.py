@@ -52,6 +52,15 @@ def test_found_at_every_offset(spark):
     assert set(leaks(spark, texts)) == {(k, 2) for k in range(12)}
 
 
+def test_edited_items_at_every_offset(spark):
+    """Made-up words, of which a fifth at most is changed in each place."""
+    words = [f"word{chr(97 + k)}" for k in range(20)]
+    edits = [(5, 11, 17), (3, 7, 11, 15), (4, 8, 12, 16)]
+    texts = ["w " * k + " ".join("other" if n in edit else w for n, w in enumerate(words)) for edit in edits for k in range(5)]
+    assert set(leaks(spark, texts, [(1, " ".join(words))])) == {(k, 1) for k in range(15)}
+    assert leaks(spark, [" ".join("other" if n % 4 == 0 else w for n, w in enumerate(words))], [(1, " ".join(words))]) == {}
+
+
 def test_empty_tables_and_repeated_rows(spark):
     assert leaks(spark, []) == {}
     assert leaks(spark, [ITEMS[0][1]], []) == {}

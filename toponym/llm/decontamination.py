@@ -4,29 +4,30 @@ Texts become templates: a number, a name (a capitalised word inside a sentence)
 and a unit after a number each turn into a placeholder of their type; all other
 words are lower-cased and punctuation is dropped.
 
-*Search.*  Documents are cut into consecutive blocks of ``BLOCK_WORDS`` template
-words, and every window of that length of every item is looked up: a shared run
-of at least ``2 * BLOCK_WORDS - 1`` words holds a whole block, so it is found at
-any place of a document.
-
-*Check.*  An item and a document are laid over each other as the block hits say.
-They match when enough of the item's template words agree in place and the
-changed slots are consistent: one value of the item always became the same value
-in the document, as it does when a question is given new parameters.
-
-Items shorter than ``2 * BLOCK_WORDS - 1`` words can't be told from common
-phrases and are not searched for.  Null and empty texts match nothing.  Repeated
-rows are judged together by their id; empty tables give an empty result.
+*Search.*  Every window of ``SEED_WORDS`` words of every document is looked up among
+those of the items.  An item of which four fifths of the words agree in place has
+such a window unchanged wherever its changes stand, and the more of them the longer
+it is; fewer hits than that rule a place out.
+
+*Check.*  An item and a document are laid over each other as the hits say.  They
+match when enough of the item's template words agree in place and the changed
+slots are consistent: one value of the item always became the same value in the
+document, as it does when a question is given new parameters.  Words put in or left
+out part an item into pieces, which are then judged together.
+
+Items under ``WHOLE_WORDS`` words are not searched for.  Null and empty texts match nothing.  Repeated rows are judged together by their id; empty
+tables give an empty result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toponym.llm.tables import saved
 
-BLOCK_WORDS = 5
+SEED_WORDS = 3
+WHOLE_WORDS = 9
 MIN_MATCH = 0.8
 # Item windows that are sent to all tasks at once, about 50 bytes each; more are joined by a shuffle.
 MAX_SENT_WINDOWS = 1_000_000
@@ -38,6 +39,7 @@ UNITS = (
 
 # Marks of numbers, names and units, and the sign that stands for a separator inside a number.
 _N, _P, _U, _DOT = "\u0001", "\u0002", "\u0003", "\u0004"
+_MARKS = _N + _P + _U
 _NAME = "(?<=[\\p{Ll},;:] )\\p{Lu}[\\p{L}\\p{M}]*"
 
 
@@ -62,11 +64,9 @@ def _template(clean: Column) -> Column:
     return F.when(F.length(words) > 0, F.split(words, " +"))
 
 
-def _hashes(words: Column, step: int) -> Column:
-    """Place and hash of each run of ``BLOCK_WORDS`` words that begins at a multiple of ``step``."""
-    last = F.floor((F.size(words) - BLOCK_WORDS) / step)
-    at = F.when(F.size(words) >= BLOCK_WORDS, F.sequence(F.lit(0), last.cast("int")))
-    return F.transform(at, lambda k: F.struct((k * step).alias("at"), F.xxhash64(F.slice(words, k * step + 1, BLOCK_WORDS)).alias("hash")))
+def _seed(words: Column, at: Column, size: int = SEED_WORDS) -> Column:
+    """Hash of the ``size`` words from ``at`` on, or of those that are left."""
+    return F.xxhash64(*(F.get(words, at + k) for k in range(size)))
 
 
 def _verdict(pairs: str, min_match: float) -> Column:
@@ -76,7 +76,8 @@ def _verdict(pairs: str, min_match: float) -> Column:
     matched = F.size(F.array_distinct(F.transform(pairs, lambda p: p["place"]))) / F.col("length")
     consistent = F.size(slots) == F.size(F.array_distinct(F.transform(slots, lambda s: s["ours"])))
     changed = F.size(F.filter(slots, lambda s: s["ours"] != s["theirs"]))
-    return F.struct(matched.alias("matched"), changed.alias("changed_slots"), ((matched >= min_match) & consistent).alias("leak"))
+    enough = matched >= F.when(F.col("length") < WHOLE_WORDS, 1.0).otherwise(min_match)
+    return F.struct(matched.alias("matched"), changed.alias("changed_slots"), (enough & consistent).alias("leak"))
 
 
 def find_leaks(
@@ -93,37 +94,53 @@ def find_leaks(
     numbers, names and units that differ; ``at``: the first word of the match.
     """
     docs = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")).where("text is not null")
+    bare = lambda clean: F.split(F.translate(clean, _MARKS, ""), " +")
     items = benchmark.select(F.col(item_id).alias("item_id"), _clean(F.col(text).cast("string")).alias("clean")).distinct()
-    items = saved(
-        items.select("item_id", F.split("clean", " +").alias("item_words"), _template(F.col("clean")).alias("item")).where(F.size("item") >= 2 * BLOCK_WORDS - 1), "items"
-    )
-    windows = saved(items.select("item_id", F.explode(_hashes(F.col("item"), 1)).alias("w")).select("item_id", F.col("w.at").alias("item_at"), "w.hash"), "windows")
+    items = items.select("item_id", bare(F.col("clean")).alias("item_words"), _template(F.col("clean")).alias("item")).where(F.size("item") >= WHOLE_WORDS)
+    items = saved(items.withColumn("length", F.size("item")), "items")
+    # Inside a sentence, the capital that an item begins with makes its first word a name.
+    seed = _seed(F.col("item"), F.col("item_at"))
+    named = F.when(F.col("item_at") == 0, F.xxhash64(F.lit(_P), *(F.get("item", F.lit(k)) for k in range(1, SEED_WORDS))))
+    sizes = [r[0] for r in items.select(F.least("length", F.lit(SEED_WORDS))).distinct().collect()] or [SEED_WORDS]
+    # So many hits are left when as many words as allowed are changed, or when the item is in pieces of one window each.
+    kept = F.when(F.col("length") < WHOLE_WORDS, F.col("length")).otherwise(F.ceil(F.col("length") * min_match - 1e-9))
+    fewest = F.greatest(F.lit(1), F.least(F.col("length") - SEED_WORDS + 1 - SEED_WORDS * (F.col("length") - kept), F.ceil(kept / SEED_WORDS)))
+    windows = items.select("item_id", "item", "length", fewest.cast("int").alias("fewest"), F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.col("length") - SEED_WORDS))).alias("item_at"))
+    hashes = F.explode(F.array_distinct(F.array(seed, F.coalesce(named, seed))))
+    windows = saved(windows.select("item_id", "length", "fewest", "item_at", hashes.alias("hash")), "windows")
     windows = F.broadcast(windows) if windows.count() <= MAX_SENT_WINDOWS else windows
-    blocks = docs.select("doc_id", _template(_clean(F.col("text"))).alias("words"))
-    blocks = blocks.select("doc_id", F.explode(_hashes(F.col("words"), BLOCK_WORDS)).alias("b")).select("doc_id", "b.at", "b.hash")
-    hits = saved(blocks.join(windows, "hash").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "hits")
+    looked_up = docs.select("doc_id", _template(_clean(F.col("text"))).alias("words"))
+    looked_up = looked_up.select("doc_id", "words", F.explode(F.when(F.col("words").isNotNull(), F.sequence(F.lit(0), F.size("words") - 1))).alias("at"))
+    hashes = [_seed(F.col("words"), F.col("at"), n) for n in sizes]
+    looked_up = looked_up.select("doc_id", "at", (F.explode(F.array(*hashes)) if len(hashes) > 1 else hashes[0]).alias("hash"))
+    hits = looked_up.join(windows, "hash").groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+    hits = hits.agg(F.count("*").alias("hits"), F.first("length").alias("length"), F.first("fewest").alias("fewest"))
+    # Places less than an item's length apart may be pieces of one copy.
+    by_place = Window.partitionBy("doc_id", "item_id").orderBy("shift")
+    apart = F.coalesce(F.col("shift") - F.lag("shift").over(by_place) > F.col("length"), F.lit(False)).cast("int")
+    hits = hits.withColumn("apart", apart).withColumn("copy", F.sum("apart").over(by_place))
+    hits = hits.withColumn("all_hits", F.sum("hits").over(Window.partitionBy("doc_id", "item_id", "copy"))).where("all_hits >= fewest")
+    hits = saved(hits.select("doc_id", "item_id", "copy", "shift"), "hits")
 
     clean = _clean(F.col("text"))
-    found = docs.join(hits.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.split(clean, " +").alias("words"), _template(clean).alias("template"))
+    found = docs.join(hits.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", bare(clean).alias("words"), _template(clean).alias("template"))
     # Only the stretch that an item covers goes on, not the whole text.
     stretch = lambda words: F.transform(F.sequence(F.lit(0), F.size("item") - 1), lambda k: F.get(words, F.col("shift").cast("int") + k))
     laid = hits.join(items, "item_id").join(found, "doc_id").select(
-        "doc_id", "item_id", "shift", "item", F.arrays_zip(
+        "doc_id", "item_id", "copy", "shift", "length", F.arrays_zip(
             F.sequence(F.lit(0), F.size("item") - 1).alias("place"), F.col("item").alias("ours"), stretch(F.col("template")).alias("theirs"),
             F.col("item_words").alias("our_word"), stretch(F.col("words")).alias("their_word"),
         ).alias("pairs"),
     )
-    each = laid.withColumn("pairs", F.filter("pairs", lambda p: p["ours"] == p["theirs"])).withColumn("length", F.size("item"))
-    each = each.withColumn("one", _verdict("pairs", min_match)).groupBy("doc_id", "item_id").agg(
-        F.first("length").alias("length"), F.min("shift").alias("shift"), F.flatten(F.collect_list("pairs")).alias("pairs"),
-        F.max(F.when(F.col("one.leak"), F.struct("one.matched", (-F.col("one.changed_slots")).alias("same"), (-F.col("shift")).alias("first")))).alias("best"),
+    agreed = lambda p: (p["ours"] == p["theirs"]) | ((p["place"] == 0) & (p["our_word"] == p["their_word"]))
+    each = laid.withColumn("pairs", F.filter("pairs", agreed)).withColumn("one", _verdict("pairs", min_match))
+    result = lambda verdict, shift: F.when(verdict["leak"], F.struct(verdict["matched"].alias("matched"), (-verdict["changed_slots"]).alias("same"), (-shift).alias("first")))
+    each = each.groupBy("doc_id", "item_id", "copy").agg(
+        F.first("length").alias("length"), F.min("shift").alias("shift"), F.max(result(F.col("one"), F.col("shift"))).alias("best"),
+        F.flatten(F.collect_list(F.when(~F.col("one.leak"), F.col("pairs")))).alias("pairs"),
     )
-    # Words put in or left out part an item into pieces with shifts of their own: then all together must do.
-    best, joined = F.col("best"), each.withColumn("all", _verdict("pairs", min_match)).where("best is not null or all.leak")
-    return joined.select(
-        "doc_id",
-        "item_id",
-        F.coalesce(best["matched"], F.col("all.matched")).alias("matched"),
-        F.coalesce(-best["same"], F.col("all.changed_slots")).alias("changed_slots"),
-        F.greatest(F.coalesce(-best["first"], F.col("shift")), F.lit(0)).cast("long").alias("at"),
+    best = F.coalesce("best", result(_verdict("pairs", min_match), F.col("shift")))
+    leaks = each.select("doc_id", "item_id", best.alias("best")).where("best is not null").groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
+    return leaks.select(
+        "doc_id", "item_id", "best.matched", (-F.col("best.same")).alias("changed_slots"), F.greatest(-F.col("best.first"), F.lit(0)).cast("long").alias("at")
     )
