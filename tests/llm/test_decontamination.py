@@ -61,6 +61,15 @@ def test_edited_items_at_every_offset(spark):
     assert leaks(spark, [" ".join("other" if n % 4 == 0 else w for n, w in enumerate(words))], [(1, " ".join(words))]) == {}
 
 
+def test_short_items_and_unspaced_scripts(spark):
+    items = [(1, "What is the capital of France?"), (2, "Name the largest planet"), (3, "日本の首都はどこですか"), (4, "中国有多少个省份?"), (5, "Define entropy"), (6, "?!")]
+    texts = [
+        FILLER + items[0][1], FILLER + "What is the capital of Norway? " + FILLER, "What is the size of France?", "so name the largest planet now", "name the largest moon",
+        "これは問題です。日本の首都はどこですか。東京です。", "请问中国有多少个省份", "中国有多少个城市", "please, Define entropy", "define energy",
+    ]
+    assert set(leaks(spark, texts, items)) == {(0, 1), (1, 1), (3, 2), (5, 3), (6, 4), (8, 5)}
+
+
 def test_empty_tables_and_repeated_rows(spark):
     assert leaks(spark, []) == {}
     assert leaks(spark, [ITEMS[0][1]], []) == {}

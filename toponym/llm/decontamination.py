@@ -2,7 +2,8 @@
 
 Texts become templates: a number, a name (a capitalised word inside a sentence)
 and a unit after a number each turn into a placeholder of their type; all other
-words are lower-cased and punctuation is dropped.
+words are lower-cased and punctuation is dropped.  Scripts that are written
+without spaces are cut into characters, which count as words.
 
 *Search.*  Every window of ``SEED_WORDS`` words of every document is looked up among
 those of the items.  An item of which four fifths of the words agree in place has
@@ -15,7 +16,9 @@ slots are consistent: one value of the item always became the same value in the
 document, as it does when a question is given new parameters.  Words put in or left
 out part an item into pieces, which are then judged together.
 
-Items under ``WHOLE_WORDS`` words are not searched for.  Null and empty texts match nothing.  Repeated rows are judged together by their id; empty
+Short items are easily taken for common phrases.  Under ``WHOLE_WORDS`` words, all of
+the template must agree, and under ``EQUAL_WORDS`` the words themselves.  Null and
+empty texts match nothing.  Repeated rows are judged together by their id; empty
 tables give an empty result.
 """
 
@@ -28,6 +31,7 @@ from toponym.llm.tables import saved
 
 SEED_WORDS = 3
 WHOLE_WORDS = 9
+EQUAL_WORDS = 5
 MIN_MATCH = 0.8
 # Item windows that are sent to all tasks at once, about 50 bytes each; more are joined by a shuffle.
 MAX_SENT_WINDOWS = 1_000_000
@@ -40,6 +44,8 @@ UNITS = (
 # Marks of numbers, names and units, and the sign that stands for a separator inside a number.
 _N, _P, _U, _DOT = "\u0001", "\u0002", "\u0003", "\u0004"
 _MARKS = _N + _P + _U
+# Characters of scripts without spaces between words: Thai to Tibetan, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = "[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\\x{20000}-\\x{3ffff}]\\p{M}*+"
 _NAME = "(?<=[\\p{Ll},;:] )\\p{Lu}[\\p{L}\\p{M}]*"
 
 
@@ -48,6 +54,7 @@ def _clean(text: Column) -> Column:
     steps = (
         ("[\u0001-\u0004]", " "),
         ("(?<=\\p{N})[.,:/](?=\\p{N})", _DOT),
+        (_UNSPACED, " $0 "),
         (_NAME, f"{_P}$0"),
         (f"(?<![\\p{{L}}\\p{{N}}{_DOT}])\\p{{N}}[\\p{{N}}{_DOT}]*", f" {_N}$0 "),
         (f"({_N}[^ ]+ +)({'|'.join(UNITS)})\\b", f"$1{_U}$2"),
@@ -76,8 +83,9 @@ def _verdict(pairs: str, min_match: float) -> Column:
     matched = F.size(F.array_distinct(F.transform(pairs, lambda p: p["place"]))) / F.col("length")
     consistent = F.size(slots) == F.size(F.array_distinct(F.transform(slots, lambda s: s["ours"])))
     changed = F.size(F.filter(slots, lambda s: s["ours"] != s["theirs"]))
+    equal = (F.col("length") >= EQUAL_WORDS) | ~F.exists(pairs, lambda p: p["our_word"] != p["their_word"])
     enough = matched >= F.when(F.col("length") < WHOLE_WORDS, 1.0).otherwise(min_match)
-    return F.struct(matched.alias("matched"), changed.alias("changed_slots"), (enough & consistent).alias("leak"))
+    return F.struct(matched.alias("matched"), changed.alias("changed_slots"), (enough & consistent & equal).alias("leak"))
 
 
 def find_leaks(
@@ -96,7 +104,7 @@ def find_leaks(
     docs = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")).where("text is not null")
     bare = lambda clean: F.split(F.translate(clean, _MARKS, ""), " +")
     items = benchmark.select(F.col(item_id).alias("item_id"), _clean(F.col(text).cast("string")).alias("clean")).distinct()
-    items = items.select("item_id", bare(F.col("clean")).alias("item_words"), _template(F.col("clean")).alias("item")).where(F.size("item") >= WHOLE_WORDS)
+    items = items.select("item_id", bare(F.col("clean")).alias("item_words"), _template(F.col("clean")).alias("item")).where("item is not null")
     items = saved(items.withColumn("length", F.size("item")), "items")
     # Inside a sentence, the capital that an item begins with makes its first word a name.
     seed = _seed(F.col("item"), F.col("item_at"))
