@@ -70,6 +70,12 @@ def test_short_items_and_unspaced_scripts(spark):
     assert set(leaks(spark, texts, items)) == {(0, 1), (1, 1), (3, 2), (5, 3), (6, 4), (8, 5)}
 
 
+def test_word_put_in_or_left_out(spark):
+    item = "yesterday at noon the old teacher John Smith took the train to New York and met his sister there for lunch"
+    texts = [item.replace("took the", "took again the"), item.replace("took ", ""), item.replace("John Smith", "John Paul Smith"), FILLER + item.replace("the train", "the early train")]
+    assert set(leaks(spark, texts, [(1, item)])) == {(k, 1) for k in range(4)}
+
+
 def test_empty_tables_and_repeated_rows(spark):
     assert leaks(spark, []) == {}
     assert leaks(spark, [ITEMS[0][1]], []) == {}

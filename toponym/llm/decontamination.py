@@ -24,6 +24,8 @@ tables give an empty result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,6 +78,13 @@ def _seed(words: Column, at: Column, size: int = SEED_WORDS) -> Column:
     return F.xxhash64(*(F.get(words, at + k) for k in range(size)))
 
 
+def _in_runs(pairs: Column) -> Column:
+    """The agreed pairs that stand in a run of at least ``SEED_WORDS`` agreed ones."""
+    place = lambda k: F.get(pairs, k)["place"]
+    runs = lambda k: [(k >= d) & (place(k - d + SEED_WORDS - 1) - place(k - d) == SEED_WORDS - 1) for d in range(SEED_WORDS)]
+    return F.filter(pairs, lambda _, k: reduce(Column.__or__, (F.coalesce(r, F.lit(False)) for r in runs(k))))
+
+
 def _verdict(pairs: str, min_match: float) -> Column:
     """Share of the item's words among the agreed ``pairs``, slots that differ, and whether that is a leak."""
     slots = F.filter(pairs, lambda p: p["ours"].rlike(f"^[{_N}{_P}{_U}]"))
@@ -145,8 +154,11 @@ def find_leaks(
     result = lambda verdict, shift: F.when(verdict["leak"], F.struct(verdict["matched"].alias("matched"), (-verdict["changed_slots"]).alias("same"), (-shift).alias("first")))
     each = each.groupBy("doc_id", "item_id", "copy").agg(
         F.first("length").alias("length"), F.min("shift").alias("shift"), F.max(result(F.col("one"), F.col("shift"))).alias("best"),
-        F.flatten(F.collect_list(F.when(~F.col("one.leak"), F.col("pairs")))).alias("pairs"),
+        F.flatten(F.collect_list(F.when(~F.col("one.leak"), _in_runs(F.col("pairs"))))).alias("pairs"),
     )
+    # Next to a word put in, two pieces may claim one place: the piece with the item's own word has it.
+    each = each.withColumn("own", F.transform(F.filter("pairs", lambda p: p["our_word"] == p["their_word"]), lambda p: p["place"]))
+    each = each.withColumn("pairs", F.filter("pairs", lambda p: (p["our_word"] == p["their_word"]) | ~F.array_contains("own", p["place"])))
     best = F.coalesce("best", result(_verdict("pairs", min_match), F.col("shift")))
     leaks = each.select("doc_id", "item_id", best.alias("best")).where("best is not null").groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
     return leaks.select(
