@@ -22,6 +22,17 @@ def test_text_without_surroundings():
     assert page_text.main_text("<article><p><b>A &amp;amp; b.<br><p>C</article><p>cut &am", None) == "A &amp; b.\nC"
 
 
+def test_text_beside_the_body():
+    body = "<p>" + "long text of the body " * 40 + "</p>"
+    links = '<ul><li><a href="/t">a tag</a></li></ul>'
+    whole = "Title\nLead\n" + " ".join(["long text of the body"] * 40) + "\nA short last section"
+    inner = f'<h1>Title</h1><p>Lead</p><div class="entry-content">{body}</div><section><p>A short last section</p></section>'
+    blog = f"<body><div><article>{inner}{links}</article><article><p>Another one</p></article></div></body>"
+    plain = f'<body><div class="page"><div class="post">{inner}</div><div class="teasers"><p>Something else</p></div></div></body>'
+    assert page_text.main_text(blog, None) == page_text.main_text(plain, None) == whole
+    assert page_text.main_text(blog, ["/body/div/article/div.entry-content"]) == whole
+
+
 def test_host_decides_on_short_pages(spark):
     """On the last page the teasers are longer than the article; the host's other pages say where it is."""
     article = '<div class="c-{0}"><p>{1}</p></div><div class="teasers"><p>{2}</p></div>'

@@ -6,7 +6,9 @@ outside of links, menus, notices and the like, and gives its best ones as votes
 for their generalised paths (tags and class names without numbers).  Votes are
 summed per host and path, and each page is then read again: its text is that of
 the best-voted container it has.  A page that has none of them, or whose own
-best container holds far more text, is read from its own.
+best container holds far more text, is read from its own.  Titles, leads and
+sections often stand beside the container: it is widened to the article around it,
+or else to the elements around it that add nothing but such text.
 
 The text is the container's blocks in page order, one to a line.  Character
 references are decoded and white space inside a block becomes one space.  A null
@@ -17,6 +19,7 @@ empty result.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from html import unescape
 
@@ -38,6 +41,9 @@ MIN_SHARE = 0.5
 # Hosts whose paths are sent to all tasks at once, about 100 bytes each; more are joined by a shuffle.
 MAX_SENT_HOSTS = 300_000
 
+# Containers beside the article's own whose names don't say that they are part of it.
+_BESIDE = re.compile(r"/div(?![^/]*[.-](?:article|body|content|entry|headline|intro|lead|post|section|story|summary|text|title)(?=$|[/.-]))")
+
 
 def _containers(blocks: list[Block]) -> list[Node]:
     """The page's containers, best first."""
@@ -70,15 +76,42 @@ def _length(blocks: list[Block]) -> int:
     return sum(len(p) for b in blocks for p in b.pieces)
 
 
+def _mostly_links(block: Block) -> bool:
+    return 2 * block.linked > _length([block])
+
+
+def _whole(node: Node, blocks: list[Block]) -> Node:
+    """The article that ``node`` is a part of, or the widest element around it that adds only article text."""
+    article = node
+    while article is not None and article.tag != "article":
+        article = article.parent
+    if article is not None:
+        return article
+    while node.parent is not None and node.parent.tag:
+        around = node.parent
+        known = {id(b) for b in _within(blocks, lambda n, node=node: n is node)}
+        added = [b for b in _within(blocks, lambda n, around=around: n is around) if id(b) not in known]
+        if any(_mostly_links(b) or _BESIDE.search(b.node.path[len(around.path) :]) for b in added):
+            break
+        node = around
+    return node
+
+
+def _widened(chosen: list[Block], nodes: list[Node], blocks: list[Block]) -> list[Block]:
+    """``chosen``, the text of ``nodes``, with the rest of their articles except lists of links."""
+    known, whole = {id(b) for b in chosen}, {id(_whole(n, blocks)) for n in nodes}
+    return [b for b in _within(blocks, lambda n: id(n) in whole) if id(b) in known or not _mostly_links(b)]
+
+
 def main_text(html: str | None, paths: list[str] | None) -> str:
     """The page's article, taken from the first of the agreed ``paths`` that it has."""
     blocks = page_blocks(html or "")
     ranked = _containers(blocks)
-    chosen = _within(blocks, lambda n: n is ranked[0]) if ranked else blocks
+    chosen = _widened(_within(blocks, lambda n: n is ranked[0]), ranked[:1], blocks) if ranked else blocks
     present = {n.path for n in ranked}
     for path in paths or ():
         if path in present:
-            agreed = _within(blocks, lambda n, path=path: n.path == path)
+            agreed = _widened(_within(blocks, lambda n, path=path: n.path == path), [n for n in ranked if n.path == path], blocks)
             if _length(agreed) >= MIN_SHARE * _length(chosen):
                 chosen = agreed
                 break
