@@ -29,6 +29,23 @@ def test_texts_without_notices(spark):
     assert notices(spark, []) == {}
 
 
+def test_usual_short_wordings(spark):
+    texts = {
+        "This project is licensed under the MIT License": {"MIT"},
+        "// SPDX-License-Identifier: MIT\nint main": {"MIT"},
+        "Code is available under the Apache License 2.0": {"Apache-2.0"},
+        "# SPDX-License-Identifier: GPL-3.0-or-later": {"GPL"},
+        "This library is covered by the GNU Lesser General Public License v3": {"LGPL"},
+        "Distributed under the BSD 3-Clause License, see the file": {"BSD"},
+        "All texts are published under CC BY-SA 4.0 unless noted": {"CC-BY-SA-4.0"},
+        "SPDX-License-Identifier: CC-BY-4.0": {"CC-BY-4.0"},
+        "You may use it under the Mozilla Public License, version 2.0": {"MPL-2.0"},
+        "The driver needs a license under the law of the land": set(),
+    }
+    found = notices(spark, list(texts))
+    assert [{name for row, name in found if row == k} for k in range(len(texts))] == list(texts.values())
+
+
 def test_place_and_edits(spark):
     text = "Intro words. Redistribution and use in source and binary forms, with or without changes, are permitted provided that the following conditions are met: x"
     (containment, word), = (v for k, v in notices(spark, [text]).items() if k[1] == "BSD")
