@@ -40,3 +40,22 @@ def test_stages(spark, scratch):
         assert result.columns == docs.columns
         docs = spark.read.parquet(os.path.join(scratch, str(k)))
     assert token not in rows[67].text if 67 in rows else True
+
+
+def test_repeated_and_null_ids(spark, scratch):
+    """The made-up token stands in a document without an id."""
+    token = hashlib.sha1(b"made up too").hexdigest()
+    rows = [(k, text(k)) for k in range(20)]
+    rows += [(3, text(3))] * 3 + [(4, text(104)), (None, text(105)), (None, text(105)), (None, f'{text(106)} token = "{token}"'), (None, text(5))]
+    path = os.path.join(scratch, "documents")
+    spark.createDataFrame([(k, t, "en", "s", len(t)) for k, t in rows], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(path)
+    docs = spark.read.parquet(path)
+    once = corpus_pipeline.keep_one_copy(spark, docs, scratch)
+    expected = sorted({(k, t) for k, t in rows} - {(None, text(5))}, key=str)
+    assert sorted(((r.doc_id, r.text) for r in once.collect()), key=str) == expected
+    once.write.parquet(path + "-once")
+    clean = corpus_pipeline.redact_secrets(spark, spark.read.parquet(path + "-once"), scratch)
+    assert not [r for r in clean.collect() if token in r.text]
+    mixed = corpus_pipeline.mix_sources(spark, spark.read.parquet(path + "-once"), scratch).collect()
+    assert len({(r.doc_id, r.text) for r in mixed}) == len(mixed)
+    assert None in {r.doc_id for r in mixed}
