@@ -38,8 +38,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     groups = saved(groups.join(rows.select(ROW, "doc_id"), ROW), "groups")
     # Null ids come last.
     order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
-    kept = groups.groupBy("component_id").agg(F.min_by(ROW, order).alias("kept"))
-    gone = groups.join(kept, "component_id").where(F.col(ROW) != F.col("kept")).select(ROW)
+    kept = groups.groupBy("component_id").agg(F.min_by(ROW, order).alias("kept"), F.count("*").alias("rows")).where("rows > 1")
+    gone = groups.join(sent_if_small(saved(kept.select("component_id", "kept"), "kept")), "component_id").where(F.col(ROW) != F.col("kept")).select(ROW)
     return without_documents(rows, gone, ROW).drop(ROW)
 
 
