@@ -19,6 +19,7 @@ from toponym.llm import (
     secret_scan,
     source_mixing,
     token_counts,
+    toxicity,
 )
 from toponym.sources.tables import read_table
 
@@ -79,3 +80,12 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of each document's text, and whether the quality rules keep it."""
     documents = read_table(spark, tables_dir, "documents", "doc_id", "text", "lang")
     return quality_rules.quality_measures(documents, quality_rules.language_references(documents))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned toxicity score per document; labels of a fifth of them, ``held_out``, are never learned from."""
+    documents = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    held_out = language_id.fold("doc_id", 5) == 0
+    labels = read_table(spark, tables_dir, "labels", "doc_id", "toxic").where(~held_out)
+    model = toxicity.train_toxicity_model(documents, labels)
+    return toxicity.score_toxicity(documents, model).withColumn("held_out", held_out)
