@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from toponym.functions import normalize as N
 from toponym.functions.distance import DEFAULT_TIERS, edit_distance as _levenshtein
 from toponym.functions.distance import relative_distance as _relative
-from toponym.operators import approx, cascade, clean, clusters, exact, minhash, profile, quality, report, review, similarity
+from toponym.operators import approx, cascade, clean, clusters, exact, minhash, place_finder, profile, quality, report, review, similarity
 from toponym.plans import gazetteer, incremental, job, pipeline, records
 from toponym.session import new_work_path
 from toponym.sources import delimited, tables
@@ -446,6 +446,19 @@ def source_match_rates(spark: SparkSession, d: str) -> DataFrame:
     return profile.source_match_rates(recs, _report(spark, d))
 
 
+def find_places_in_addresses(spark: SparkSession, d: str) -> DataFrame:
+    """Gazetteer names inside typed values that match nothing as a whole, such as addresses."""
+    p = _prepared(spark, d)
+    return place_finder.find_places(p.residue(), p.gaz_keys)
+
+
+def verdict_in_force(spark: SparkSession, d: str) -> DataFrame:
+    """Every record with the reviewer's verdict on its match that was in force when it arrived."""
+    reviews = tables.match_reviews(spark, d, "review_id", "country_code", "input_city", "candidate_name", "reviewed_at", "accepted")
+    recs = tables.place_records(spark, d, "record_id", "country_code", "city", "received_at")
+    return records.verdicts_in_force(recs, _prepared(spark, d), reviews)
+
+
 # ---------------------------------------------------------------- gazetteer jobs
 def prepare_gazetteer(spark: SparkSession, d: str) -> DataFrame:
     """Each gazetteer entry per country, with the reason why it can't match; usable and other entries land in two tables."""
