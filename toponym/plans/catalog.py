@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from toponym.functions import normalize as N
 from toponym.functions.distance import DEFAULT_TIERS, edit_distance as _levenshtein
 from toponym.functions.distance import relative_distance as _relative
-from toponym.operators import approx, cascade, clean, clusters, exact, minhash, place_finder, profile, quality, report, review, similarity
+from toponym.operators import approx, cascade, clean, clusters, edit_costs, exact, minhash, place_finder, profile, quality, report, review, similarity
 from toponym.plans import gazetteer, incremental, job, pipeline, records
 from toponym.session import new_work_path
 from toponym.sources import delimited, tables
@@ -372,6 +372,19 @@ def learn_match_acceptance(spark: SparkSession, d: str) -> DataFrame:
     return review.learn_match_acceptance(reviews.where(~held_out), reviews.where(held_out))
 
 
+def learn_edit_costs(spark: SparkSession, d: str) -> DataFrame:
+    """The gazetteer name that is cheapest to reach from held-out accepted names, by learned edit costs."""
+    reviews = tables.match_reviews(spark, d, "review_id", "country_code", "input_city", "candidate_name", "accepted").where("accepted")
+    held_out = (F.col("review_id") % 5) == 0
+    typed = N.normalize_name("input_city")
+    path = new_work_path(spark, "edit-costs")
+    edit_costs.learn_edit_costs(reviews.where(~held_out).select(typed.alias("typed"), N.normalize_name("candidate_name").alias("intended"))).write.parquet(path)
+    asked = pipeline.materialise(reviews.where(held_out).select("review_id", F.col("country_code").alias("blk"), typed.alias("a")))
+    names = _gazetteer_keys(spark, d).select(F.col("Output_CountryCode").alias("blk"), F.col("normalized_geo_city").alias("b"))
+    found = edit_costs.cheapest_names(asked.select("blk", "a"), names, spark.read.parquet(path))
+    return asked.join(found, ["blk", "a"], "left").select("review_id", F.col("b").alias("best_name"), "cost")
+
+
 # ---------------------------------------------------------------- record-level jobs
 def reconcile_records(spark: SparkSession, d: str) -> DataFrame:
     """Every delivered record with its gazetteer match, by record id."""
