@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from toponym.functions import normalize as N
 from toponym.functions.distance import DEFAULT_TIERS, edit_distance as _levenshtein
 from toponym.functions.distance import relative_distance as _relative
-from toponym.operators import approx, cascade, clean, clusters, edit_costs, exact, minhash, place_finder, profile, quality, report, review, similarity
+from toponym.operators import approx, cascade, clean, clusters, edit_costs, exact, feed_summaries as summaries, minhash, place_finder, profile, quality, report, review, similarity
 from toponym.plans import gazetteer, incremental, job, pipeline, records
 from toponym.session import new_work_path
 from toponym.sources import delimited, tables
@@ -352,6 +352,14 @@ def approx_unmatched_heavy_hitters(spark: SparkSession, d: str) -> DataFrame:
     return approx.unmatched_heavy_hitters(attached, p.cleaned.select(F.sum("records")).scalar())
 
 
+def feed_summaries(spark: SparkSession, d: str) -> DataFrame:
+    """Names and delays per calendar month and feed, answered from stored daily summaries."""
+    path = new_work_path(spark, "feed-summaries")
+    summaries.add_days(tables.place_records(spark, d, "country_code", "city", "source", "recorded_at", "received_at"), path)
+    months = summaries.answer_periods(summaries.read_summaries(spark, path), F.trunc("day", "month"))
+    return months.withColumnRenamed("period", "month")
+
+
 # ---------------------------------------------------------------- review
 def review_sample(spark: SparkSession, d: str) -> DataFrame:
     """Up to twenty fuzzy matches per tier for human review."""
