@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from toponym.llm import page_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T &amp; x</title><style>p{}</style><script>var a="</p><p>no</p>";</script></head>
@@ -33,6 +35,42 @@ def test_text_beside_the_body():
     assert page_text.main_text(blog, ["/body/div/article/div.entry-content"]) == whole
 
 
+BODY = "<p>" + "some words of the article " * 20 + "</p>"
+WORDS = " ".join(["some words of the article"] * 20)
+
+
+def test_class_names_of_wrappers():
+    """Names that tell of the layout, or that stand around nearly all text, don't mark surroundings."""
+    around = '<nav><a href="/">Home</a></nav>{}<div class="sidebar"><p>Other things</p></div><div class="comments"><p>Nice one</p></div>'
+    for kinds in ("content no-sidebar", "has-sidebar", "comments-open", "page-with-menu", "side", "widget search", "layout-sidebar-left"):
+        for inner in (f"<article>{BODY}</article>", BODY):
+            assert page_text.main_text(around.format(f'<div class="{kinds}">{inner}</div>'), None) == WORDS, kinds
+    comments = f'<article><p>A short piece</p></article><section id="comments">{BODY * 9}</section>'
+    assert page_text.main_text(comments, None) == "A short piece"
+
+
+def test_text_right_in_the_article():
+    teaser = "<div class='more'><p>Another article, told in a few words to make you read it</p></div>"
+    assert page_text.main_text(f"<main><article>{WORDS}<br>The end</article>{teaser}</main>", None) == f"{WORDS} The end"
+
+
+def test_formulas_and_linked_paragraphs():
+    formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation>a=2</annotation></semantics></math>"
+    linked = '<p><a href="/x">A paragraph that is one long link</a></p>'
+    page = f"<article><h1>Title</h1>{linked}<div class='body'>{BODY}<p>So {formula} holds.</p></div></article>"
+    assert page_text.main_text(page, None) == f"Title\nA paragraph that is one long link\n{WORDS}\nSo a=2 holds."
+
+
+def test_large_pages_take_little_time():
+    started = time.monotonic()
+    deep = "<div>" * 5_000 + "text in the middle"
+    assert page_text.main_text(deep, None) == "text in the middle"
+    many = "".join(f'<div class="row-{k}"><p>row {k}</p></div>' for k in range(3_000))
+    rows = page_text.main_text(f"<body>{many}</body>", ["/body/div.row-"]).split("\n")
+    assert rows == [f"row {k}" for k in range(3_000)]
+    assert time.monotonic() - started < 3
+
+
 def test_host_decides_on_short_pages(spark):
     """On the last page the teasers are longer than the article; the host's other pages say where it is."""
     article = '<div class="c-{0}"><p>{1}</p></div><div class="teasers"><p>{2}</p></div>'

@@ -44,3 +44,20 @@ def test_sections_add_up_to_one_encoding(spark):
         assert [r.section for r in found[k]] == list(range(len((text or "").splitlines(keepends=True)) or 1))
         assert sum(r.n_tokens for r in found[k]) == len(encoding.encode_ordinary(text or ""))
     assert token_counts.section_tokens(documents.limit(0)).collect() == []
+
+
+def test_long_white_space(spark):
+    """Runs that the tokenizer can still split alone give the same tokens; longer ones are counted, too."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY), "rb") as file:
+        ranks = file.read()
+    encoding, _ = token_counts._encoding(ranks)
+    for run in (" " * 1_500, "\n" * 1_501, "\t \n\u3000" * 400, "\n" * 1_200 + " "):
+        for text in (run, f"a{run}", f"{run}b c", f"a {run}b{run}'s {run}9{run}", f"x{run}!{run[:20]}y"):
+            assert token_counts.encode(text, ranks).tolist() == encoding.encode_ordinary(text)
+    texts = ["a" + " " * 1_000_000 + "b", "a" + "\n" * 1_000_000 + "b"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = defaultdict(int)
+    for r in token_counts.section_tokens(documents).toArrow().to_pylist():
+        counts[r["doc_id"]] += r["n_tokens"]
+    # Each space is a token, the last one together with "b"; line breaks come in pairs.
+    assert counts == {0: 1_000_001, 1: 1 + 500_000 + 1 + 1}

@@ -21,13 +21,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from toponym.llm.html_blocks import Block, Node, page_blocks
+from toponym.llm.html_blocks import Block, Node, nodes_around, page_blocks
 from toponym.llm.tables import saved
 
 # What a container gets of the score of a container inside it.
@@ -41,35 +42,32 @@ MIN_SHARE = 0.5
 # Hosts whose paths are sent to all tasks at once, about 100 bytes each; more are joined by a shuffle.
 MAX_SENT_HOSTS = 300_000
 
+# Elements that hold a piece of running text, not a container's worth.
+_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr caption figcaption pre blockquote address summary".split())
 # Containers beside the article's own whose names don't say that they are part of it.
-_BESIDE = re.compile(r"/div(?![^/]*[.-](?:article|body|content|entry|headline|intro|lead|post|section|story|summary|text|title)(?=$|[/.-]))")
+_PART = re.compile(r"[.-](?:article|body|content|entry|headline|intro|lead|post|section|story|summary|text|title)(?=$|[.-])")
 
 
 def _containers(blocks: list[Block]) -> list[Node]:
     """The page's containers, best first."""
-    found: dict[int, Node] = {}
+    around = nodes_around(blocks)
+    held = dict.fromkeys(map(id, around), 0.0)
     for block in blocks:
-        length = sum(map(len, block.pieces))
-        score, node = float(max(0, length - 2 * block.linked)), block.node.parent
-        while node is not None and node.tag:
-            node.score += score
-            found[id(node)] = node
-            score, node = score * INHERITED, node.parent
-    return sorted(found.values(), key=lambda n: (-n.score, n.path))
+        node = block.node.parent if block.node.tag in _TEXT else block.node
+        held[id(node)] += max(0, sum(map(len, block.pieces)) - 2 * block.linked)
+    for node in around:
+        node.score = held[id(node)]
+        if node.parent is not None:
+            held[id(node.parent)] += INHERITED * node.score
+    return sorted((n for n in around if n.tag and n.tag not in _TEXT), key=lambda n: (-n.score, n.path))
 
 
-def _within(blocks: list[Block], test) -> list[Block]:
-    """Blocks that have a container for which ``test`` holds."""
-    known: dict[int, bool] = {}
-
-    def inside(node: Node | None) -> bool:
-        if node is None:
-            return False
-        if id(node) not in known:
-            known[id(node)] = test(node) or inside(node.parent)
-        return known[id(node)]
-
-    return [b for b in blocks if inside(b.node)]
+def _within(blocks: list[Block], chosen: list[Node]) -> list[Block]:
+    """Blocks in any of the ``chosen`` elements."""
+    inside = {id(n): True for n in chosen}
+    for node in reversed(nodes_around(blocks)):
+        inside.setdefault(id(node), node.parent is not None and inside[id(node.parent)])
+    return [b for b in blocks if inside[id(b.node)]]
 
 
 def _length(blocks: list[Block]) -> int:
@@ -77,41 +75,63 @@ def _length(blocks: list[Block]) -> int:
 
 
 def _mostly_links(block: Block) -> bool:
-    return 2 * block.linked > _length([block])
+    """Whether the block is an entry of a list of links; a paragraph may well be a link."""
+    return block.node.tag != "p" and 2 * block.linked > _length([block])
+
+
+@dataclass
+class _Surroundings:
+    """Per element: the blocks that it holds, and those that would not belong to an article that is this element."""
+
+    blocks: dict[int, int]
+    strange: dict[int, int]
+
+    def seen_from_outside(self, node: Node) -> int:
+        """Blocks of ``node`` that would be strange in an article that is the element around it."""
+        beside = node.tag == "div" and not _PART.search(node.path.rpartition("/")[2])
+        return self.blocks[id(node)] if beside else self.strange[id(node)]
+
+
+def _surroundings(blocks: list[Block]) -> _Surroundings:
+    around = nodes_around(blocks)
+    found = _Surroundings(dict.fromkeys(map(id, around), 0), dict.fromkeys(map(id, around), 0))
+    for block in blocks:
+        found.blocks[id(block.node)] += 1
+        found.strange[id(block.node)] += _mostly_links(block)
+    for node in around:
+        if node.parent is not None:
+            found.blocks[id(node.parent)] += found.blocks[id(node)]
+            found.strange[id(node.parent)] += found.seen_from_outside(node)
+    return found
 
 
-def _whole(node: Node, blocks: list[Block]) -> Node:
+def _whole(node: Node, found: _Surroundings) -> Node:
     """The article that ``node`` is a part of, or the widest element around it that adds only article text."""
-    article = node
+    article: Node | None = node
     while article is not None and article.tag != "article":
         article = article.parent
     if article is not None:
         return article
-    while node.parent is not None and node.parent.tag:
-        around = node.parent
-        known = {id(b) for b in _within(blocks, lambda n, node=node: n is node)}
-        added = [b for b in _within(blocks, lambda n, around=around: n is around) if id(b) not in known]
-        if any(_mostly_links(b) or _BESIDE.search(b.node.path[len(around.path) :]) for b in added):
-            break
-        node = around
+    while node.parent is not None and node.parent.tag and found.strange[id(node.parent)] == found.seen_from_outside(node):
+        node = node.parent
     return node
 
 
-def _widened(chosen: list[Block], nodes: list[Node], blocks: list[Block]) -> list[Block]:
-    """``chosen``, the text of ``nodes``, with the rest of their articles except lists of links."""
-    known, whole = {id(b) for b in chosen}, {id(_whole(n, blocks)) for n in nodes}
-    return [b for b in _within(blocks, lambda n: id(n) in whole) if id(b) in known or not _mostly_links(b)]
+def _widened(nodes: list[Node], blocks: list[Block], found: _Surroundings) -> list[Block]:
+    """The text of ``nodes`` with the rest of their articles except lists of links."""
+    known = {id(b) for b in _within(blocks, nodes)}
+    return [b for b in _within(blocks, [*nodes, *(_whole(n, found) for n in nodes)]) if id(b) in known or not _mostly_links(b)]
 
 
 def main_text(html: str | None, paths: list[str] | None) -> str:
     """The page's article, taken from the first of the agreed ``paths`` that it has."""
     blocks = page_blocks(html or "")
-    ranked = _containers(blocks)
-    chosen = _widened(_within(blocks, lambda n: n is ranked[0]), ranked[:1], blocks) if ranked else blocks
+    ranked, found = _containers(blocks), _surroundings(blocks)
+    chosen = _widened(ranked[:1], blocks, found) if ranked else blocks
     present = {n.path for n in ranked}
     for path in paths or ():
         if path in present:
-            agreed = _widened(_within(blocks, lambda n, path=path: n.path == path), [n for n in ranked if n.path == path], blocks)
+            agreed = _widened([n for n in ranked if n.path == path], blocks, found)
             if _length(agreed) >= MIN_SHARE * _length(chosen):
                 chosen = agreed
                 break

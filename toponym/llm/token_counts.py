@@ -8,7 +8,8 @@ bytes, and on a tie for the earlier one.  The sections' counts so add up to the
 document's.
 
 Sections are the text's lines; a line break belongs to the line that it ends.
-A null or empty text has one empty section without tokens.  Repeated rows are
+Texts of any length are encoded whole; memory grows with the longest one.  A null or
+empty text has one empty section without tokens.  Repeated rows are
 counted each; an empty table gives an empty result.
 """
 
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -30,16 +32,31 @@ from toponym.llm.words import text_bytes
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary's tokenizer splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space that the pattern splits off before the next word, but for its last character.  The
+# pattern's search gives up on very long runs, so these are split off here.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 @cache
-def _encoding(ranks_file: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+def _encoding(ranks_file: bytes, pattern: str = PATTERN) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The tokenizer and the length in bytes of each of its tokens."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks_file.splitlines() if line)}
     lengths = np.zeros(max(ranks.values()) + 1, np.int64)
     for token, rank in ranks.items():
         lengths[rank] = len(token)
-    return tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
+    return tiktoken.Encoding("documents", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}), lengths
+
+
+def encode(text: str, ranks_file: bytes) -> np.ndarray:
+    """The tokens of ``text``."""
+    encoding, one_word = _encoding(ranks_file)[0], _encoding(ranks_file, "(?s:.+)")[0]
+    done, tokens = 0, []
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens.append(encoding.encode_to_numpy(text[done : run.start()], disallowed_special=()))
+        tokens.append(one_word.encode_to_numpy(text[run.start() : end], disallowed_special=()))
+        done = end
+    return np.concatenate([*tokens, encoding.encode_to_numpy(text[done:], disallowed_special=())])
 
 
 def attribute_tokens(lengths: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -69,7 +86,7 @@ def section_tokens(documents: DataFrame, vocabulary: str | None = None, doc_id:
     source = documents.select(F.col(doc_id), F.col(text).cast("string"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, lengths = _encoding(sent.value)
+        lengths = _encoding(sent.value)[1]
         for batch in batches:
             data, at = text_bytes(batch[1])
             rows, starts, stops, counts = [], [], [], []
@@ -77,7 +94,7 @@ def section_tokens(documents: DataFrame, vocabulary: str | None = None, doc_id:
                 ends = np.flatnonzero(data[at[k] : at[k + 1]] == 10) + 1
                 size = int(at[k + 1] - at[k])
                 ends = ends if len(ends) and ends[-1] == size else np.append(ends, size)
-                tokens = encoding.encode_to_numpy(whole.as_py() or "", disallowed_special=())
+                tokens = encode(whole.as_py() or "", sent.value)
                 rows.append(np.full(len(ends), k))
                 starts.append(np.append(0, ends[:-1]))
                 stops.append(ends)
