@@ -70,6 +70,13 @@ def test_short_items_and_unspaced_scripts(spark):
     assert set(leaks(spark, texts, items)) == {(0, 1), (1, 1), (3, 2), (5, 3), (6, 4), (8, 5)}
 
 
+def test_numbers_and_single_words_are_no_findings(spark):
+    numbers = "3 14 15 92 65 35 89 79 32 38 46"
+    items = [(1, numbers), (2, "Paris"), (3, "Anna Berg 1984"), (4, "12 km")]
+    texts = [f"the row {numbers} again", "the row 2 71 82 81 82 84 59 4 52 35 36 follows", "We went to Paris in May", "so Otto Lund 1951 came", "it was 15 km long"]
+    assert set(leaks(spark, texts, items)) == {(0, 1)}
+
+
 def test_word_put_in_or_left_out(spark):
     item = "yesterday at noon the old teacher John Smith took the train to New York and met his sister there for lunch"
     texts = [item.replace("took the", "took again the"), item.replace("took ", ""), item.replace("John Smith", "John Paul Smith"), FILLER + item.replace("the train", "the early train")]

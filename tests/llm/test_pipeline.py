@@ -59,3 +59,18 @@ def test_repeated_and_null_ids(spark, scratch):
     mixed = corpus_pipeline.mix_sources(spark, spark.read.parquet(path + "-once"), scratch).collect()
     assert len({(r.doc_id, r.text) for r in mixed}) == len(mixed)
     assert None in {r.doc_id for r in mixed}
+
+
+def test_empty_table_and_clashing_columns(spark, scratch):
+    """Columns named as the stages' own ones neither fail nor count; an empty table passes all stages."""
+    rows = [(k, text(k), "en", "s", 1, 7, 8, "x", 9) for k in range(30)]
+    columns = "doc_id long, text string, lang string, source string, n_chars long, copies int, component_id int, finding string, item_id int"
+    spark.createDataFrame([(1, "Which of the two rivers is the longer one?")], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    for name, given in (("some", rows), ("none", [])):
+        docs = spark.createDataFrame(given, columns)
+        for k, (stage_name, stage) in enumerate(corpus_pipeline.STAGES):
+            path = os.path.join(scratch, f"{name}-{k}")
+            stage(spark, docs, scratch).write.parquet(path)
+            docs = spark.read.parquet(path)
+            assert sorted(docs.columns) == sorted(c.split()[0] for c in columns.split(", ")), stage_name
+        assert bool(docs.count()) == bool(given) and not docs.where("copies = 7").count()

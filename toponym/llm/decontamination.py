@@ -17,8 +17,12 @@ document, as it does when a question is given new parameters.  Words put in or l
 out part an item into pieces, which are then judged together.
 
 Short items are easily taken for common phrases.  Under ``WHOLE_WORDS`` words, all of
-the template must agree, and under ``EQUAL_WORDS`` the words themselves.  Null and
-empty texts match nothing.  Repeated rows are judged together by their id; empty
+the template must agree, and under ``EQUAL_WORDS`` the words themselves.  So must they
+where fewer than ``LITERAL_WORDS`` of the agreed words are other than placeholders, as in
+a row of numbers.  An item of one word tells nothing about a document and is not searched.
+
+Null and empty texts match nothing; texts are searched whole, in time proportional to
+their length.  Other columns are ignored.  Repeated rows are judged together by their id; empty
 tables give an empty result.
 """
 
@@ -34,6 +38,7 @@ from toponym.llm.tables import saved
 SEED_WORDS = 3
 WHOLE_WORDS = 9
 EQUAL_WORDS = 5
+LITERAL_WORDS = 3
 MIN_MATCH = 0.8
 # Item windows that are sent to all tasks at once, about 50 bytes each; more are joined by a shuffle.
 MAX_SENT_WINDOWS = 1_000_000
@@ -92,7 +97,8 @@ def _verdict(pairs: str, min_match: float) -> Column:
     matched = F.size(F.array_distinct(F.transform(pairs, lambda p: p["place"]))) / F.col("length")
     consistent = F.size(slots) == F.size(F.array_distinct(F.transform(slots, lambda s: s["ours"])))
     changed = F.size(F.filter(slots, lambda s: s["ours"] != s["theirs"]))
-    equal = (F.col("length") >= EQUAL_WORDS) | ~F.exists(pairs, lambda p: p["our_word"] != p["their_word"])
+    literal = F.size(F.filter(pairs, lambda p: ~p["ours"].rlike(f"^[{_N}{_P}{_U}]")))
+    equal = ((F.col("length") >= EQUAL_WORDS) & (literal >= LITERAL_WORDS)) | ~F.exists(pairs, lambda p: p["our_word"] != p["their_word"])
     enough = matched >= F.when(F.col("length") < WHOLE_WORDS, 1.0).otherwise(min_match)
     return F.struct(matched.alias("matched"), changed.alias("changed_slots"), (enough & consistent & equal).alias("leak"))
 
@@ -114,7 +120,7 @@ def find_leaks(
     bare = lambda clean: F.split(F.translate(clean, _MARKS, ""), " +")
     items = benchmark.select(F.col(item_id).alias("item_id"), _clean(F.col(text).cast("string")).alias("clean")).distinct()
     items = items.select("item_id", bare(F.col("clean")).alias("item_words"), _template(F.col("clean")).alias("item")).where("item is not null")
-    items = saved(items.withColumn("length", F.size("item")), "items")
+    items = saved(items.withColumn("length", F.size("item")).where("length > 1"), "items")
     # Inside a sentence, the capital that an item begins with makes its first word a name.
     seed = _seed(F.col("item"), F.col("item_at"))
     named = F.when(F.col("item_at") == 0, F.xxhash64(F.lit(_P), *(F.get("item", F.lit(k)) for k in range(1, SEED_WORDS))))
