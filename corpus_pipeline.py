@@ -5,7 +5,7 @@ on every document that the step before it kept, and returns a DataFrame that is
 written as Parquet and read again as the next step's ``docs``.  All steps but the
 last return the columns of ``documents``; the last adds how often to take each
 document.  Rows are told apart by a number of their own, so ids may be repeated or
-null.
+null.  Other columns are passed on; an empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -57,7 +57,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the mix takes, with ``copies``: how often."""
+    """Keep the documents that the mix takes, with ``copies``: how often (in place of a column of that name)."""
+    docs = docs.drop("copies")
     rows = numbered(docs)
     copies = source_mixing.mix_sources(rows, doc_id=ROW).where("copies > 0").select(F.col("doc_id").alias(ROW), "copies")
     return rows.join(sent_if_small(saved(copies, "copies")), ROW).select(*docs.columns, "copies")
