@@ -53,17 +53,18 @@ _N, _P, _U, _DOT = "\u0001", "\u0002", "\u0003", "\u0004"
 _MARKS = _N + _P + _U
 # Characters of scripts without spaces between words: Thai to Tibetan, Burmese, Khmer, Japanese and Chinese.
 _UNSPACED = "[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\\x{20000}-\\x{3ffff}]\\p{M}*+"
-_NAME = "(?<=[\\p{Ll},;:] )\\p{Lu}[\\p{L}\\p{M}]*"
+_NAME = "\\p{Lu}(?<=[\\p{Ll},;:] .)[\\p{L}\\p{M}]*"
 
 
 def _clean(text: Column) -> Column:
     """Words parted by single spaces; names, numbers and units begin with the mark of their type."""
+    # What stands before a character is looked at only where the character itself fits.
     steps = (
         ("[\u0001-\u0004]", " "),
-        ("(?<=\\p{N})[.,:/](?=\\p{N})", _DOT),
+        ("[.,:/](?<=\\p{N}.)(?=\\p{N})", _DOT),
         (_UNSPACED, " $0 "),
         (_NAME, f"{_P}$0"),
-        (f"(?<![\\p{{L}}\\p{{N}}{_DOT}])\\p{{N}}[\\p{{N}}{_DOT}]*", f" {_N}$0 "),
+        (f"\\p{{N}}(?<![\\p{{L}}\\p{{N}}{_DOT}].)[\\p{{N}}{_DOT}]*", f" {_N}$0 "),
         (f"({_N}[^ ]+ +)({'|'.join(UNITS)})\\b", f"$1{_U}$2"),
         (f"[^\\p{{L}}\\p{{M}}\\p{{N}}{_N}{_P}{_U}{_DOT}]+", " "),
     )
@@ -75,7 +76,7 @@ def _clean(text: Column) -> Column:
 def _template(clean: Column) -> Column:
     """The template words of a cleaned text: every marked word becomes its mark."""
     words = F.regexp_replace(clean, f"([{_N}{_P}{_U}])[^ ]*", "$1")
-    return F.when(F.length(words) > 0, F.split(words, " +"))
+    return F.split(F.nullif(words, F.lit("")), " +")
 
 
 def _seed(words: Column, at: Column, size: int = SEED_WORDS) -> Column:
