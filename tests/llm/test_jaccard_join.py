@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 
 from toponym.llm import jaccard_join
@@ -103,3 +104,17 @@ def test_equals_brute_force_on_tables(spark, data_root):
     documents = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")).select("doc_id", "text")
     rows = [tuple(r) for r in documents.collect()]
     assert found(spark, rows) == brute_force(rows)
+
+
+def test_forest_of_pairs_in_parts(monkeypatch):
+    """Dropping pairs on the way leaves the same trees, also of much the same texts."""
+    rng = np.random.default_rng(3)
+    x, y = np.triu_indices(40, 1)
+    near = (x % 3 == y % 3) & (rng.random(len(x)) < 0.4)
+    x, y, weight = x[near], y[near], rng.random(near.sum())
+    whole = jaccard_join._forest(x, y, weight, 40)
+    monkeypatch.setattr(jaccard_join, "HELD_PAIRS", 20)
+    parts = [(x[k : k + 7], y[k : k + 7], weight[k : k + 7]) for k in range(0, len(x), 7)]
+    a, b = jaccard_join._spanning_pairs(iter(parts), 40)
+    assert set(zip(a, b, strict=True)) == set(zip(x[whole], y[whole], strict=True))
+    assert [len(c) for c in jaccard_join._spanning_pairs(iter([]), 5)] == [0, 0]

@@ -51,6 +51,10 @@ _COUNT_CELLS = 1 << 20
 _FIRST_BAND = 64
 # Classes of a group that one task compares with as many others.
 BLOCK = 2048
+# Words of two sketches (8 bytes each) that are compared at once.
+COMPARED_WORDS = 1 << 19
+# Close pairs that are collected before those that no spanning forest needs are dropped.
+HELD_PAIRS = 1 << 20
 # Ids of documents that are sent to all tasks at once, 8 bytes each; more are joined.
 MAX_SENT_IDS = 2_000_000
 
@@ -171,16 +175,16 @@ def _units(groups: DataFrame, large: DataFrame, classes: DataFrame) -> DataFrame
     return rows.join(classes.select("set", "component", "n", "sketch"), "set")
 
 
-def _close_pairs(unit: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _close_pairs(unit: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Pairs of the unit's rows that their sketches don't rule out, with the bits that differ per shingle.
 
     Pairs of one component, and those that another unit compares, are left out.
+    The pairs come in parts of bounded size, as a unit of much the same texts has millions.
     """
     n, part, block = (unit[c].to_numpy() for c in ("n", "component", "block"))
     sketches = unit["sketch"].to_pylist()
     bits = np.array([8 * len(x) for x in sketches])
     across = bool((unit["i"][0] != unit["j"][0]))
-    found = []
     for size in np.unique(bits):
         left = np.flatnonzero(bits == size)
         mine = np.frombuffer(b"".join(sketches[k] for k in left), _U).reshape(len(left), -1)
@@ -189,7 +193,7 @@ def _close_pairs(unit: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray,
                 continue
             theirs = np.frombuffer(b"".join(sketches[k] for k in right), _U).reshape(len(right), -1)
             own = mine if right is left else mine[:, : mine.shape[1] // 2] ^ mine[:, mine.shape[1] // 2 :]
-            step = max(1, (1 << 21) // theirs.size)
+            step = max(1, COMPARED_WORDS // theirs.size)
             for a in range(0, len(left), step):
                 x = left[a : a + step, None]
                 differ = np.bitwise_count(own[a : a + step, None, :] ^ theirs).sum(axis=-1, dtype=np.int64)
@@ -198,8 +202,7 @@ def _close_pairs(unit: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray,
                 near &= (block[x] != block[right]) if across else True
                 near &= (x < right) if right is left else True
                 at = np.nonzero(near)
-                found.append((left[a + at[0]], right[at[1]], differ[at] / sizes[at]))
-    return tuple(np.concatenate(c) for c in zip(*found, strict=True))
+                yield left[a + at[0]], right[at[1]], differ[at] / sizes[at]
 
 
 def _forest(x: np.ndarray, y: np.ndarray, weight: np.ndarray, n: int) -> list[int]:
@@ -221,18 +224,32 @@ def _forest(x: np.ndarray, y: np.ndarray, weight: np.ndarray, n: int) -> list[in
     return kept
 
 
+def _spanning_pairs(parts: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], n: int) -> tuple[np.ndarray, np.ndarray]:
+    """A spanning forest of all pairs, closest first; only the forest so far and ``HELD_PAIRS`` or so are held."""
+    held = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+
+    def thinned() -> list[tuple[np.ndarray, ...]]:
+        x, y, weight = (np.concatenate(c) for c in zip(*held, strict=True))
+        kept = np.array(_forest(x, y, weight, n), np.int64)
+        return [(x[kept], y[kept], weight[kept])]
+
+    for part in parts:
+        held.append(part)
+        if sum(len(x) for x, *_ in held) > HELD_PAIRS:
+            held = thinned()
+    return thinned()[0][:2]
+
+
 def _candidates(units: DataFrame, percent: int, spanning: bool) -> DataFrame:
     """Pairs of classes to check: a spanning forest of each unit's close pairs, or all of them."""
     keys = ["lead", "i", "j"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(unit: pa.Table) -> pa.RecordBatch:
-            x, y, weight = _close_pairs(unit, percent)
-            if spanning:
-                kept = np.array(_forest(x, y, weight, len(unit)), np.int64)
-                x, y = x[kept], y[kept]
+        def pairs(unit: pa.Table) -> Iterator[pa.RecordBatch]:
+            parts = _close_pairs(unit, percent)
             ids = unit["set"].to_numpy()
-            return pa.RecordBatch.from_pydict({"a": np.minimum(ids[x], ids[y]), "b": np.maximum(ids[x], ids[y])})
+            for x, y, *_ in [_spanning_pairs(parts, len(unit))] if spanning else parts:
+                yield pa.RecordBatch.from_pydict({"a": np.minimum(ids[x], ids[y]), "b": np.maximum(ids[x], ids[y])})
 
         rest = None  # the last unit may go on in the next batch
         for batch in batches:
@@ -244,10 +261,10 @@ def _candidates(units: DataFrame, percent: int, spanning: bool) -> DataFrame:
             bounds = [0, *(np.flatnonzero(change) + 1)]
             for a, b in pairwise(bounds):
                 if b - a > 1:
-                    yield pairs(table.slice(a, b - a))
+                    yield from pairs(table.slice(a, b - a))
             rest = table.slice(bounds[-1])
         if rest is not None and len(rest) > 1:
-            yield pairs(rest)
+            yield from pairs(rest)
 
     dealt = units.repartition(*keys).sortWithinPartitions(*keys)
     return dealt.mapInArrow(compare, "a long, b long").distinct()
