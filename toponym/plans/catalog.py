@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toponym.functions import normalize as N
+from toponym.functions.dates import utc_day
 from toponym.functions.distance import DEFAULT_TIERS, edit_distance as _levenshtein
 from toponym.functions.distance import relative_distance as _relative
-from toponym.operators import approx, cascade, clean, clusters, edit_costs, exact, feed_summaries as summaries, minhash, place_finder, profile, quality, report, review, similarity
+from toponym.operators import approx, bursts, cascade, clean, clusters, edit_costs, exact, feed_summaries as summaries, match_rates, minhash, place_finder, profile, quality, report, review, similarity
 from toponym.plans import gazetteer, incremental, job, pipeline, records
 from toponym.session import new_work_path
 from toponym.sources import delimited, tables
@@ -467,6 +468,26 @@ def source_match_rates(spark: SparkSession, d: str) -> DataFrame:
     return profile.source_match_rates(recs, _report(spark, d))
 
 
+def match_rate_cube(spark: SparkSession, d: str) -> DataFrame:
+    """Records, matches and match rate by region, country, feed and month, with all subtotals."""
+    recs = tables.place_records(spark, d, "record_id", "source", "country_code", "city", "recorded_at")
+    recs = recs.withColumn("month", F.trunc(utc_day("recorded_at"), "month"))
+    counts = match_rates.matched_counts(recs, _report(spark, d), "country_code", "source", "month")
+    return match_rates.match_rate_cube(counts, tables.country_codes(spark, d, "fips_code", "region"))
+
+
+def match_rate_breaks(spark: SparkSession, d: str) -> DataFrame:
+    """Per feed, the day on which its match rate changed most."""
+    recs = tables.place_records(spark, d, "record_id", "source", "country_code", "city", "received_at")
+    recs = recs.withColumn("day", utc_day("received_at"))
+    return match_rates.match_rate_breaks(match_rates.matched_counts(recs, _report(spark, d), "source", "day"))
+
+
+def delivery_bursts(spark: SparkSession, d: str) -> DataFrame:
+    """Each feed's arrivals in bursts, and how much of each burst was delivered more than once."""
+    return bursts.delivery_bursts(tables.place_records(spark, d, "record_id", "source", "received_at"))
+
+
 def find_places_in_addresses(spark: SparkSession, d: str) -> DataFrame:
     """Gazetteer names inside typed values that match nothing as a whole, such as addresses."""
     p = _prepared(spark, d)
