@@ -33,6 +33,18 @@ def test_prepare_gazetteer(spark, tables, data):
     assert Counter(map(tuple, catalog.prepare_gazetteer(spark, tables).collect())) == expected
 
 
+def test_noise_words_of_long_texts(spark):
+    # Names made up for the test: one text equals the longest gazetteer name without its noise word, one is longer.
+    records = [(1, "X", "Old Bramford Abbey"), (2, "X", "Old Bramford Abbey Upper Lower Gate"), (3, "X", "Old Old Abbey")]
+    names = [("X", "Bramford Abbey"), ("X", "Abbey"), (None, "Old Abbey")]
+    prepared = pipeline.prepare(
+        spark.createDataFrame(records, "record_id long, country_code string, city string"),
+        spark.createDataFrame(names, "cc_fips string, full_name_nd string"),
+        count_records=True,
+    )
+    assert [tuple(r) for r in gazetteer.suggest_noise_words(prepared).collect()] == [("Old", 2, 2, 1)]
+
+
 def test_resolve_places(spark, tables, data):
     report = {(r.Input_CountryCode, r.Input_City): r for r in catalog.match_report(spark, tables).collect()}
     entries, approved = defaultdict(list), {}
