@@ -44,6 +44,14 @@ def test_places_that_overlap(spark):
     assert place_finder.find_places(keys, gaz.limit(0)).collect() == []
 
 
+def test_places_at_the_end_of_a_long_text(spark):
+    # An address made up for the test; its last words begin longer places, too.
+    text = "Floor 3 " * 1_000 + "San Juan"
+    keys = spark.createDataFrame([("X", text)], "Input_CountryCode string, normalized_city string")
+    gaz = spark.createDataFrame([("X", n) for n in ("San Juan", "San Juan Bay", "Juan", "Floor 3 Juan " * 9 + "End")], "Output_CountryCode string, normalized_geo_city string")
+    assert [tuple(r) for r in place_finder.find_places(keys, gaz).collect()] == [("X", text, 2_001, "San Juan")]
+
+
 def latest_before(history, time):
     return max(((r[1], r[0], r[2]) for r in history if r[1] < time), default=(None, None, None))
 

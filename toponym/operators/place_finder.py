@@ -30,21 +30,15 @@ def _index(gaz_keys: DataFrame) -> DataFrame:
 
 def _places_at_words(texts: DataFrame, places: DataFrame) -> DataFrame:
     """The longest place that starts at each word of each text: text_id, position, n_words, place."""
-    longest = places.select(F.max("n_words")).scalar()
     lengths = places.groupBy("country", "word").agg(F.collect_set("n_words").alias("lengths"))
-    words = texts.select("text_id", "country", F.split("text", " ").alias("words"))
-    starts = words.withColumn("position", F.explode(F.sequence(F.lit(1), F.size("words"))))
-    # Each word travels with as many of the following ones as the longest place has.
-    starts = starts.select(
-        "text_id",
-        "country",
-        "position",
-        F.element_at("words", F.col("position")).alias("word"),
-        (F.size("words") - F.col("position") + 1).alias("left"),
-        F.array_join(F.slice("words", F.col("position"), F.coalesce(longest, F.lit(1))), " ").alias("ahead"),
-    )
-    windows = starts.join(lengths, ["country", "word"]).withColumn("n_words", F.explode("lengths")).where("n_words <= left")
-    windows = windows.select("text_id", "position", "country", "n_words", F.expr("substring_index(ahead, ' ', n_words)").alias("place"))
+    starts = texts.select("text_id", "country", F.posexplode(F.split("text", " ")).alias("before", "word"))
+    # Only single words travel to the index; each text is then read once more, at the words that begin a place.
+    starts = starts.join(lengths, ["country", "word"]).select("text_id", (F.col("before") + 1).alias("position"), F.explode("lengths").alias("n_words"))
+    starts = starts.groupBy("text_id").agg(F.collect_list(F.struct("position", "n_words")).alias("starts"))
+    cut = texts.select("text_id", "country", F.split("text", " ").alias("words")).join(starts, "text_id")
+    inside = F.filter("starts", lambda s: s["position"] + s["n_words"] - 1 <= F.size("words"))
+    window = lambda s: F.struct(s["position"], s["n_words"], F.array_join(F.slice("words", s["position"], s["n_words"]), " ").alias("place"))
+    windows = cut.select("text_id", "country", F.inline(F.transform(inside, window)).alias("position", "n_words", "place"))
     found = windows.join(places.select("country", "place"), ["country", "place"])
     return found.groupBy("text_id", "position").agg(F.max("n_words").alias("n_words"), F.max_by("place", "n_words").alias("place"))
 
