@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
 from tests.model import levenshtein
-from toponym.operators import similarity
+from toponym.operators import compare_names, similarity
 from toponym.operators.compare_names import close_pairs
+from toponym.operators.half_index import HalfIndex
 
 
 def _names(seed: int) -> list[str]:
@@ -34,3 +36,29 @@ def test_names_longer_than_a_word_and_empty_ones(spark):
     right = spark.createDataFrame([("X", long + "d"), ("X", "b"), ("X", None), ("Z", "b")], "blk string, b string")
     pairs = similarity.similar_pairs(left, right, lambda n: similarity.F.lit(1), min_edits=0)
     assert {tuple(r) for r in pairs.collect()} == {("X", long, long + "d", 160, 1), ("X", "", "b", 0, 1), ("X", "b", "b", 1, 0)}
+
+
+def test_the_index_loses_no_pair_of_few_edits(monkeypatch):
+    monkeypatch.setattr(compare_names, "INDEXED_NAMES", 1)
+    left, right = _names(3), _names(4)
+    a = pa.table({"a": left, "len_a": [len(x) for x in left], "k": [min(3, len(x) // 2) for x in left]})
+    b = pa.table({"b": right, "len_b": [len(x) for x in right]})
+    edits = {(x, y): levenshtein(x, y) for x in left for y in right if x}
+    want = {(x, y, d) for (x, y), d in edits.items() if 1 <= d <= min(3, len(x) // 2)}
+    got = [(left[x], right[y], int(d)) for x, y, d in zip(*close_pairs(a, b, 1)) if left[x]]
+    assert len(got) == len(want) and set(got) == want
+    fewest = {x: min(d for z, _, d in want if z == x) for x, _, _ in want}
+    closest = {(left[x], right[y], int(d)) for x, y, d in zip(*close_pairs(a, b, 1, only_closest=True)) if left[x]}
+    assert closest == {(x, y, d) for x, y, d in want if d == fewest[x]}
+
+
+def test_few_names_are_measured_when_few_edits_are_allowed():
+    rng = np.random.default_rng(5)
+    points = rng.integers(0, 20, (2000, 12)).astype(np.uint32)
+    counts = np.stack([np.bincount(x, minlength=64) for x in points])
+    index = HalfIndex(points.ravel(), np.arange(2000) * 12, np.full(2000, 12), counts)
+    typed = points[:500].copy()
+    typed[:, [1, 4, 9]] = 30
+    pairs = [pair for x, y in index.candidates(typed, counts[:500], 3) for pair in zip(x, y)]
+    assert {(i, i) for i in range(500)} <= set(pairs)
+    assert len(pairs) < 600
