@@ -62,3 +62,16 @@ def test_few_names_are_measured_when_few_edits_are_allowed():
     pairs = [pair for x, y in index.candidates(typed, counts[:500], 3) for pair in zip(x, y)]
     assert {(i, i) for i in range(500)} <= set(pairs)
     assert len(pairs) < 600
+
+
+def test_names_are_laid_out_once_and_rare_characters_lose_no_pair(monkeypatch):
+    laid_out, weights = [], compare_names._weights
+    monkeypatch.setattr(compare_names, "_weights", lambda *args: laid_out.append(args) or weights(*args))
+    left, right = _names(6), _names(7)
+    a = pa.table({"a": left, "len_a": [len(x) for x in left], "k": [len(x) * 45 // 100 for x in left]})
+    b = pa.table({"b": right, "len_b": [len(x) for x in right]})
+    want = {(x, y, d) for x in left for y in right if x and 1 <= (d := levenshtein(x, y)) <= len(x) * 45 // 100}
+    for least in (0, 0.3, 1):
+        monkeypatch.setattr(compare_names, "LEAST_SHARE", least)
+        assert {(left[x], right[y], int(d)) for x, y, d in zip(*close_pairs(a, b, 1)) if left[x]} == want
+    assert len(laid_out) == 3
