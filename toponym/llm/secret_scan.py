@@ -168,9 +168,11 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     numbers, addresses and names that look like them, and what else follows a secret's
     name: types, plain words, stand-ins, variables and calls.  No value is real.
     """
-    key = F.sha2(F.concat(F.lit("example"), F.col("id").cast("string")), 512)
-    letters = F.translate(F.base64(F.unhex(key)), "+/=\r\n", "xYz")
-    digits = F.regexp_replace(key, "[a-f]", "")
+    # Every step is a column that the next ones read. As one expression, they would repeat each other many
+    # times over, in more code than Spark can compile.
+    key, letters, digits = F.col("key"), F.col("letters"), F.col("digits")
+    keys = spark.range(rows).withColumn("key", F.sha2(F.concat(F.lit("example"), F.col("id").cast("string")), 512))
+    keys = keys.withColumns({"letters": F.translate(F.base64(F.unhex(key)), "+/=\r\n", "xYz"), "digits": F.regexp_replace(key, "[a-f]", "")})
 
     def pick(salt: int, *options: Column | str) -> Column:
         listed = F.array(*(x if isinstance(x, Column) else F.lit(x) for x in options))
@@ -218,7 +220,8 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     plain = pick(
         6, "commit ", "sha256: ", "checksum = ", "see ", "the order ", "id: ", "and ", "of ", "https://example.com/", "https://example.com:", "file ", "words then ", 'md5="'
     )
-    word = F.translate(F.left(F.regexp_replace(key, "[0-9]", ""), F.lit(7)), "abcdef", "aeinrt")
+    words = keys.withColumn("word", F.translate(F.left(F.regexp_replace(key, "[0-9]", ""), F.lit(7)), "abcdef", "aeinrt"))
+    word = F.col("word")
     described = pick(
         14,
         *_DESCRIPTIONS.split("|"),
@@ -228,6 +231,8 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         *(word for _ in range(40)),
         *(F.concat(word, F.lit(mark)) for mark in (".", ",", ".", ",")),
     )
+    values = words.select("id", *(c.alias(name) for name, c in {"known": known, "password": password, "secret": secret, "named": named, "harmless": harmless, "described": described}.items()))
+    known, password, secret, named, harmless, described = (F.col(name) for name in values.columns[1:])
     # A plain word right after the sign may be a password; one in a sentence is none.
     describing = F.when(described.rlike("^[a-z]+[.,]?$"), F.concat(pick(2, "the ", "use ", "\n", "", "// "), pick(3, "token", "secret", "password", "auth", "Password"), pick(15, ": ", " = ", ": "))).otherwise(named)
     naming = F.when(secret.rlike("^[a-z]+$"), F.concat(pick(2, "the ", "use ", "\n", "export ", ";", ""), pick(3, "password", "PASSWORD", "pwd", "secret"), pick(15, "=", '="', "='"))).otherwise(named)
@@ -235,7 +240,7 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     address = F.concat(pick(11, "postgres", "mysql", "redis", "https", "amqp", "mongodb+srv"), F.lit("://"), pick(12, "user", "admin", "app", ""), F.lit(":"))
     is_secret, place = F.col("id") % 2 == 0, pick(13, "named", "named", "named", "alone", "address")
     by_place = lambda named, alone, address: F.when(place == "alone", alone).when(place == "address", address).otherwise(named)
-    return spark.range(rows).select(
+    return values.select(
         F.when(is_secret, by_place(secret, known, password)).when(place == "named", described).otherwise(harmless).alias("finding"),
         F.when(is_secret, by_place(naming, alone, address)).when(place == "named", describing).otherwise(plain).alias("before"),
         F.when(is_secret & (place == "address"), "@db.example.com/main").otherwise("").alias("after"),
