@@ -71,6 +71,14 @@ def test_loop_and_name_dedup_agree_on_hand_cases(spark):
     assert dedup[("FR", "Pariss")] == 20 and dedup[("US", "Pariss")] == 25
 
 
+def test_loop_compares_names_once(spark, monkeypatch):
+    compared, best = [], cascade.best_candidate
+    monkeypatch.setattr(cascade, "best_candidate", lambda *args: compared.append(args) or best(*args))
+    p = pipeline.prepare(*_hand_inputs(spark))
+    rounds = {r.distance_percent for r in cascade.tiered_match_loop(p.keys, p.gaz_keys).collect()}
+    assert rounds == {0, 10, 15, 20, 25, 30, 35, 40, 45} and len(compared) == 1
+
+
 def test_duplicate_gate(spark):
     rows = [("FR", "Paris")] * 3 + [("IT", "Roma")] * 2 + [("US", "Paris")]
     df = spark.createDataFrame(rows, "Input_CountryCode string, normalized_city string")
