@@ -75,3 +75,30 @@ def test_names_are_laid_out_once_and_rare_characters_lose_no_pair(monkeypatch):
         monkeypatch.setattr(compare_names, "LEAST_SHARE", least)
         assert {(left[x], right[y], int(d)) for x, y, d in zip(*close_pairs(a, b, 1)) if left[x]} == want
     assert len(laid_out) == 3
+
+
+def test_long_names_get_their_edits():
+    rng = random.Random(8)
+    right = ["".join(rng.choices("abcdeé ", k=n)) for n in (40, 64, 65, 128, 129, 200)]
+    left = [x[:7] + "Z" * k + x[9:] + "dd" * (len(x) < 65) * 13 for x in right for k in (1, 4)]
+    a = pa.table({"a": left, "len_a": [len(x) for x in left], "k": [len(x) * 45 // 100 for x in left]})
+    b = pa.table({"b": right, "len_b": [len(x) for x in right]})
+    want = {(x, y, d) for x in left for y in right if 1 <= (d := levenshtein(x, y)) <= len(x) * 45 // 100}
+    assert {(left[x], right[y], int(d)) for x, y, d in zip(*close_pairs(a, b, 1))} == want and len(want) >= len(left)
+
+
+def test_names_with_a_close_neighbour_are_not_searched_further(monkeypatch):
+    searched, candidates = {}, HalfIndex.candidates
+
+    def counted(self, points, counts, k):
+        searched[k] = searched.get(k, 0) + len(points)
+        return candidates(self, points, counts, k)
+
+    monkeypatch.setattr(compare_names, "INDEXED_NAMES", 1)
+    monkeypatch.setattr(HalfIndex, "candidates", counted)
+    left = ["Abcdefghix", "Abcdefgxyz", "Abcdefghxy"]
+    a = pa.table({"a": left, "len_a": [10] * 3, "k": [3] * 3})
+    b = pa.table({"b": ["Abcdefghij"], "len_b": [10]})
+    found = {(left[x], int(d)) for x, _, d in zip(*close_pairs(a, b, 1, only_closest=True))}
+    assert found == {("Abcdefghix", 1), ("Abcdefghxy", 2), ("Abcdefgxyz", 3)}
+    assert searched[1] == 3 and searched[2] <= 2 and searched[3] <= 1
